@@ -85,3 +85,51 @@ def decode(r):
             lens.append(len(d["hourly"][k]))
     n = None if any(x is None for x in lens) else min(lens)
     return (r["seq"], tz, has, *lens, n)
+
+
+def sequential_load(folder):
+    """The load rules applied one response at a time, in seq order.
+
+    Returns (new sites {triple: (id, timezone, run)}, appended readings as
+    tuples of READING_OUT, stops {run: seq}).
+    """
+    locs = pq.read_table(f"{folder}/locations.parquet").to_pylist()
+    weather = pq.read_table(f"{folder}/weather_hourly.parquet").to_pylist()
+    known = {}
+    for r in sorted(locs, key=lambda r: r["id"]):
+        known.setdefault((r["name"], r["latitude"], r["longitude"]), r["id"])
+    by_id = {r["id"]: (r["name"], r["latitude"], r["longitude"]) for r in locs}
+    keys = {(by_id[w["location_id"]], w["timestamp_utc"]) for w in weather if w["location_id"] in by_id}
+    next_id = max([r["id"] for r in locs] or [0]) + 1
+    stopped = {}
+    new_sites = {}
+    appended = []
+    for r in responses(folder):
+        run = r["run_id"]
+        if run in stopped:
+            continue
+        site = (r["name"], r["latitude"], r["longitude"])
+        d = body_object(r)
+        if d is None or None in site:
+            stopped[run] = r["seq"]
+            continue
+        if site not in known:
+            if "timezone" in d and d["timezone"] is None:
+                stopped[run] = r["seq"]
+                continue
+            known[site] = next_id
+            new_sites[site] = (next_id, d.get("timezone", "UTC"), run)
+            next_id += 1
+        h = d.get("hourly", {})
+        if not isinstance(h, dict) or any(k in h and h[k] is None for k in ARRAYS):
+            stopped[run] = r["seq"]
+            continue
+        arrs = [h.get(k, []) for k in ARRAYS]
+        n = min(len(a) for a in arrs)
+        for i in range(n):
+            ts = arrs[0][i]
+            if ts is None or (site, ts) in keys:
+                continue
+            keys.add((site, ts))
+            appended.append((*site, ts, num(arrs[1][i]), num(arrs[2][i]), num(arrs[3][i]), r["seq"]))
+    return new_sites, appended, stopped
