@@ -42,7 +42,7 @@ def month_of(ts) -> Column:
 def hour_index(ts) -> Column:
     """Hours since 1970-01-01T00 for a text naming a valid UTC hour, else null."""
     c = _col(ts)
-    day = F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     hour = F.substring(c, 12, 2).try_cast("long")
     return F.when(c.rlike(HOUR_TEXT_PATTERN) & day.isNotNull(), F.unix_date(day).cast("long") * 24 + hour)
 
