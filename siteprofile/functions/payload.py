@@ -1,11 +1,11 @@
 """Column expressions that read an archive response body.
 
 A body is JSON text: an object with ``timezone`` and ``hourly``, where
-``hourly`` holds four parallel arrays. The body is parsed once into a map of
-top-level raw values, and ``hourly`` into a map of element texts. Keeping
-text at both levels lets the jobs tell an absent key from a JSON ``null``,
-keep ``NaN`` (which the archive emits as a bare token), and spot elements of
-the wrong type, none of which a typed parse can do.
+``hourly`` holds four parallel arrays. Complete bodies are read by one typed
+parse. A body where something is absent, null or of the wrong type is read
+again as a map of top-level raw values and ``hourly`` as a map of element
+texts, which tells an absent key from a JSON ``null``, keeps ``NaN`` (emitted
+as a bare token) apart from text, and finds elements of the wrong type.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteprofile.schemas import BODY_HOURLY, BODY_TOP
+from siteprofile.schemas import BODY_HOURLY, BODY_TOP, BODY_TYPED
 
 # The four hourly arrays of a body, in the order they are paired.
 TIME_KEY = "time"
@@ -26,48 +26,108 @@ _POS_INF_TEXTS = ['"Infinity"', '"+Infinity"']
 _NEG_INF_TEXT = '"-Infinity"'
 
 
+def _doc_struct(is_obj, tz_present, tz, hourly_present, hourly_ok, present: dict, arrays: dict, bad) -> Column:
+    fields = [
+        is_obj.alias("is_object"),
+        tz_present.alias("tz_present"),
+        tz.cast("string").alias("timezone"),
+        hourly_present.alias("hourly_present"),
+        hourly_ok.alias("hourly_ok"),
+    ]
+    fields += [present[k].alias(f"has_{k}") for k in ARRAY_KEYS]
+    fields += [arrays[TIME_KEY].cast("array<string>").alias(TIME_KEY)]
+    fields += [arrays[k].cast("array<double>").alias(k) for k in MEASURE_KEYS]
+    fields += [bad.alias("bad_element")]
+    return F.struct(*fields)
+
+
+def _fast_doc(j: Column) -> Column:
+    true = F.lit(True)
+    h = j["hourly"]
+    return _doc_struct(
+        true, true, j["timezone"], true, true, {k: true for k in ARRAY_KEYS}, {k: h[k] for k in ARRAY_KEYS}, F.lit(False)
+    )
+
+
+def _slow_doc(body: Column) -> Column:
+    """The exact reading of a body, from raw texts; used only for bodies the typed
+    parse cannot settle (something absent, null or of the wrong type)."""
+    specials = F.array(*[F.lit(t) for t in [_NAN_TEXT, *_POS_INF_TEXTS, _NEG_INF_TEXT]])
+
+    def with_hourly(m: Column, h: Column) -> Column:
+        present = {k: F.coalesce(F.map_contains_key(h, k), F.lit(False)) for k in ARRAY_KEYS}
+        arrays = {TIME_KEY: h[TIME_KEY]}
+        bad = F.lit(False)
+        for k in MEASURE_KEYS:
+            arrays[k] = F.transform(h[k], element_number)
+            texts = F.coalesce(h[k], F.array().cast("array<string>"))
+            bad = bad | F.exists(texts, lambda x: x.isNotNull() & ~F.array_contains(specials, x) & x.try_cast("double").isNull())
+        return _doc_struct(
+            m.isNotNull(),
+            F.coalesce(F.map_contains_key(m, "timezone"), F.lit(False)),
+            m["timezone"],
+            F.coalesce(F.map_contains_key(m, "hourly"), F.lit(False)),
+            h.isNotNull(),
+            present,
+            arrays,
+            bad,
+        )
+
+    def with_top(m: Column) -> Column:
+        return F.transform(F.array(F.from_json(m["hourly"], BODY_HOURLY)), lambda h: with_hourly(m, h))[0]
+
+    return F.transform(F.array(F.from_json(body, BODY_TOP)), with_top)[0]
+
+
 def parsed(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``_top`` (top-level key to raw value text) and ``_hourly`` (array key to element texts).
+    """Add ``_doc``: the body read as a struct of presence flags and hourly arrays.
 
-    ``_top`` is null when the body is not a JSON object; ``_hourly`` is null
-    when ``hourly`` is absent, null or not an object.
+    Most bodies are complete (time zone, ``hourly`` and all four arrays present
+    and non-null); a typed parse reads those in one pass. The few others are
+    read exactly from raw texts, so an absent key, a JSON ``null``, ``NaN``
+    and elements of the wrong type stay distinct.
     """
-    top = F.from_json(F.col(body), BODY_TOP)
-    return df.withColumn("_top", top).withColumn("_hourly", F.from_json(F.col("_top")["hourly"], BODY_HOURLY))
+    j = F.from_json(F.col(body), BODY_TYPED)
+    h = j["hourly"]
+    clean = j["timezone"].isNotNull()
+    for k in ARRAY_KEYS:
+        clean = clean & h[k].isNotNull()
+    doc = F.when(F.coalesce(clean, F.lit(False)), _fast_doc(j)).otherwise(_slow_doc(F.col(body)))
+    return df.withColumn("_doc", doc)
 
 
-def is_object() -> Column:
-    return F.col("_top").isNotNull()
+def _d(field: str) -> Column:
+    return F.col("_doc")[field]
 
 
-def has_key(key: str) -> Column:
-    return F.map_contains_key(F.col("_top"), key)
+def is_object() -> Column:
+    return _d("is_object")
 
 
 def timezone_present_null() -> Column:
-    return has_key("timezone") & F.col("_top")["timezone"].isNull()
+    return _d("tz_present") & _d("timezone").isNull()
 
 
 def reported_timezone() -> Column:
     """The body's time zone; ``UTC`` when the key is absent; null when it is JSON null."""
-    return F.when(has_key("timezone"), F.col("_top")["timezone"]).otherwise(F.lit("UTC"))
+    return F.when(_d("tz_present"), _d("timezone")).otherwise(F.lit("UTC"))
 
 
 def hourly_present() -> Column:
-    return has_key("hourly")
+    return _d("hourly_present")
 
 
 def hourly_null() -> Column:
     """``hourly`` is present but null (or not an object, which fails the same way)."""
-    return hourly_present() & F.col("_hourly").isNull()
+    return _d("hourly_present") & ~_d("hourly_ok")
 
 
 def array_present(key: str) -> Column:
-    return F.coalesce(F.map_contains_key(F.col("_hourly"), key), F.lit(False))
+    return _d(f"has_{key}")
 
 
 def array_null(key: str) -> Column:
-    return array_present(key) & F.col("_hourly")[key].isNull()
+    return array_present(key) & _d(key).isNull()
 
 
 def any_array_null() -> Column:
@@ -82,19 +142,19 @@ def array_length(key: str) -> Column:
     return (
         F.when(hourly_null(), F.lit(None).cast("int"))
         .when(~array_present(key), F.lit(0))
-        .otherwise(F.size(F.col("_hourly")[key]).try_cast("int"))
+        .otherwise(F.size(_d(key)))
         .cast("int")
     )
 
 
 def usable_length() -> Column:
     """Rows the body yields: the shortest array, absent arrays counting as empty."""
-    lengths = [F.coalesce(F.size(F.col("_hourly")[k]), F.lit(0)) for k in ARRAY_KEYS]
-    return F.when(F.col("_hourly").isNull(), F.lit(0)).otherwise(F.least(*lengths)).cast("int")
+    lengths = [F.coalesce(F.size(_d(k)), F.lit(0)) for k in ARRAY_KEYS]
+    return F.when(~_d("hourly_ok"), F.lit(0)).otherwise(F.least(*lengths)).cast("int")
 
 
 def element_number(text: Column) -> Column:
-    """A measure element as a double: NaN becomes null, infinities stay infinite."""
+    """A measure element text as a double: NaN becomes null, infinities stay infinite."""
     return (
         F.when(text.isNull() | (text == _NAN_TEXT), F.lit(None).cast("double"))
         .when(text.isin(*_POS_INF_TEXTS), F.lit(float("inf")))
@@ -105,13 +165,7 @@ def element_number(text: Column) -> Column:
 
 def bad_measure_element() -> Column:
     """Some measure array holds a non-null element that is not a number."""
-    specials = F.array(*[F.lit(t) for t in [_NAN_TEXT, *_POS_INF_TEXTS, _NEG_INF_TEXT]])
-    out = F.lit(False)
-    for k in MEASURE_KEYS:
-        arr = F.coalesce(F.col("_hourly")[k], F.array().cast("array<string>"))
-        bad = F.exists(arr, lambda x: x.isNotNull() & ~F.array_contains(specials, x) & x.try_cast("double").isNull())
-        out = out | bad
-    return out
+    return _d("bad_element")
 
 
 def broken_reason(status: str = "status") -> Column:
@@ -134,6 +188,10 @@ def broken_reason(status: str = "status") -> Column:
     )
 
 
+def _no_nan(x: Column) -> Column:
+    return F.nanvl(x, F.lit(None).cast("double"))
+
+
 def hourly_rows(df: DataFrame, outer: bool = False) -> DataFrame:
     """One row per position of the four arrays, cut to the shortest (absent = empty).
 
@@ -141,7 +199,8 @@ def hourly_rows(df: DataFrame, outer: bool = False) -> DataFrame:
     and the three measures as doubles with NaN turned into null. With
     ``outer`` a body that yields no rows keeps one row with null ``pos``.
     """
-    arrays = {k: F.coalesce(F.col("_hourly")[k], F.array().cast("array<string>")) for k in ARRAY_KEYS}
+    arrays = {TIME_KEY: F.coalesce(_d(TIME_KEY), F.array().cast("array<string>"))}
+    arrays.update({k: F.coalesce(_d(k), F.array().cast("array<double>")) for k in MEASURE_KEYS})
     zipped = F.arrays_zip(*[arrays[k].alias(f"a{i}") for i, k in enumerate(ARRAY_KEYS)])
     cut = F.slice(zipped, 1, usable_length())
     explode = F.posexplode_outer if outer else F.posexplode
@@ -150,7 +209,7 @@ def hourly_rows(df: DataFrame, outer: bool = False) -> DataFrame:
         *[c for c in df.columns],
         F.col("pos").cast("int").alias("pos"),
         F.col("_e.a0").alias("timestamp_utc"),
-        element_number(F.col("_e.a1")).alias("temperature_c"),
-        element_number(F.col("_e.a2")).alias("wind_speed_ms"),
-        element_number(F.col("_e.a3")).alias("solar_rad_wm2"),
+        _no_nan(F.col("_e.a1")).alias("temperature_c"),
+        _no_nan(F.col("_e.a2")).alias("wind_speed_ms"),
+        _no_nan(F.col("_e.a3")).alias("solar_rad_wm2"),
     )

@@ -65,6 +65,10 @@ ARCHIVE_VARIABLES = ["temperature_2m", "wind_speed_10m", "shortwave_radiation"]
 # hourly object as arrays of element texts (so absent, null and NaN stay distinct).
 BODY_TOP = "map<string,string>"
 BODY_HOURLY = "map<string,array<string>>"
+BODY_TYPED = (
+    "struct<timezone:string,hourly:struct<time:array<string>,temperature_2m:array<double>,"
+    "wind_speed_10m:array<double>,shortwave_radiation:array<double>>>"
+)
 
 READING_COLUMNS = StructType(
     [
@@ -91,6 +95,7 @@ __all__ = [
     "ArrayType",
     "BODY_HOURLY",
     "BODY_TOP",
+    "BODY_TYPED",
     "BooleanType",
     "LOCATIONS",
     "MEASURES",
