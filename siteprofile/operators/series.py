@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteprofile.functions.timekeys import hour_index, hour_text
+from siteprofile.functions.timekeys import day_text, hour_index, hour_text
 from siteprofile.schemas import MEASURES
 
 WIND = "wind_speed_ms"
@@ -255,3 +255,32 @@ def timestamp_format_audit(weather: DataFrame) -> DataFrame:
         (~F.min(values).eqNullSafe(F.max(values))).alias("values_differ"),
     )
     return grouped.where(F.col("n_rows") >= 2).select("location_id", F.col("h").alias("hour"), "n_rows", "texts", "values_differ")
+
+
+def refetch_plan(locations: DataFrame, weather: DataFrame, end_date: str = "2025-01-01") -> DataFrame:
+    """Per stored site, the maximal runs of incomplete dates (fewer than 24 hours
+    with a row) from its first stored date through ``end_date``, with the hours
+    missing in each run: the request list of the next fetch run."""
+    sites = locations.select(F.col("id").alias("location_id"), "name", "latitude", "longitude")
+    hours = hour_rows(weather).select("location_id", "hour").distinct().join(sites.select("location_id"), "location_id")
+    per_day = hours.groupBy("location_id", F.floor(F.col("hour") / 24).alias("day")).agg(F.count(F.lit(1)).alias("present"))
+    last_day = F.unix_date(F.to_date(F.lit(end_date)))
+    first = per_day.groupBy("location_id").agg(F.min("day").alias("first_day"))
+    span = first.where(F.col("first_day") <= last_day).select(
+        "location_id", F.explode(F.sequence(F.col("first_day"), last_day.cast("long"))).alias("day")
+    )
+    incomplete = (
+        span.join(per_day, ["location_id", "day"], "left")
+        .select("location_id", "day", (24 - F.coalesce(F.col("present"), F.lit(0))).alias("missing"))
+        .where(F.col("missing") > 0)
+    )
+    order = Window.partitionBy("location_id").orderBy("day")
+    runs = (
+        incomplete.withColumn("grp", F.col("day") - F.row_number().over(order))
+        .groupBy("location_id", "grp")
+        .agg(F.min("day").alias("s"), F.max("day").alias("e"), F.sum("missing").cast("long").alias("missing_hours"))
+    )
+    return runs.join(sites, "location_id").select(
+        "location_id", "name", "latitude", "longitude",
+        day_text("s").alias("start_date"), day_text("e").alias("end_date"), "missing_hours",
+    )
