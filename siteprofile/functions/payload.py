@@ -79,6 +79,14 @@ def _slow_doc(body: Column) -> Column:
     return F.transform(F.array(F.from_json(body, BODY_TOP)), with_top)[0]
 
 
+def _doc_of(j: Column, body: Column) -> Column:
+    h = j["hourly"]
+    clean = j["timezone"].isNotNull()
+    for k in ARRAY_KEYS:
+        clean = clean & h[k].isNotNull()
+    return F.when(F.coalesce(clean, F.lit(False)), _fast_doc(j)).otherwise(_slow_doc(body))
+
+
 def parsed(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_doc``: the body read as a struct of presence flags and hourly arrays.
 
@@ -86,14 +94,15 @@ def parsed(df: DataFrame, body: str = "body") -> DataFrame:
     and non-null); a typed parse reads those in one pass. The few others are
     read exactly from raw texts, so an absent key, a JSON ``null``, ``NaN``
     and elements of the wrong type stay distinct.
+
+    The typed parse is bound once through a lambda, so the optimizer cannot
+    split it into one narrower parse per field read, and ``_doc`` comes out of
+    a generator, so filters on it stay above the parse instead of copying the
+    parse into their conditions. Each body is parsed once.
     """
-    j = F.from_json(F.col(body), BODY_TYPED)
-    h = j["hourly"]
-    clean = j["timezone"].isNotNull()
-    for k in ARRAY_KEYS:
-        clean = clean & h[k].isNotNull()
-    doc = F.when(F.coalesce(clean, F.lit(False)), _fast_doc(j)).otherwise(_slow_doc(F.col(body)))
-    return df.withColumn("_doc", doc)
+    b = F.col(body)
+    doc = F.transform(F.array(F.from_json(b, BODY_TYPED)), lambda j: _doc_of(j, b))
+    return df.select("*", F.explode(doc).alias("_doc"))
 
 
 def _d(field: str) -> Column:
