@@ -79,6 +79,20 @@ def _slow_doc(body: Column) -> Column:
     return F.transform(F.array(F.from_json(body, BODY_TOP)), with_top)[0]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than cores over all cores.
+
+    Parsing bodies is CPU-bound; a small table stored as a few row groups
+    would otherwise parse on a few cores. Inputs that already scan as many
+    partitions, as any large table does, are left alone, so this never
+    shuffles the bodies of a large input.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _doc_of(j: Column, body: Column) -> Column:
     h = j["hourly"]
     clean = j["timezone"].isNotNull()
@@ -102,7 +116,7 @@ def parsed(df: DataFrame, body: str = "body") -> DataFrame:
     """
     b = F.col(body)
     doc = F.transform(F.array(F.from_json(b, BODY_TYPED)), lambda j: _doc_of(j, b))
-    return df.select("*", F.explode(doc).alias("_doc"))
+    return spread(df).select("*", F.explode(doc).alias("_doc"))
 
 
 def _d(field: str) -> Column:
@@ -204,18 +218,21 @@ def _no_nan(x: Column) -> Column:
 def hourly_rows(df: DataFrame, outer: bool = False) -> DataFrame:
     """One row per position of the four arrays, cut to the shortest (absent = empty).
 
-    Adds ``pos`` (0-based), ``timestamp_utc`` (time element as is, null kept)
+    Only usable bodies yield rows: status 200, a JSON object, and no null
+    ``hourly`` or array. The body and its parsed form are dropped. Adds ``pos`` (0-based), ``timestamp_utc`` (time element as is, null kept)
     and the three measures as doubles with NaN turned into null. With
     ``outer`` a body that yields no rows keeps one row with null ``pos``.
     """
     arrays = {TIME_KEY: F.coalesce(_d(TIME_KEY), F.array().cast("array<string>"))}
     arrays.update({k: F.coalesce(_d(k), F.array().cast("array<double>")) for k in MEASURE_KEYS})
     zipped = F.arrays_zip(*[arrays[k].alias(f"a{i}") for i, k in enumerate(ARRAY_KEYS)])
-    cut = F.slice(zipped, 1, usable_length())
+    usable = (F.col("status") == 200) & is_object() & ~hourly_null() & ~any_array_null()
+    cut = F.slice(zipped, 1, F.when(usable, usable_length()).otherwise(F.lit(0)))
     explode = F.posexplode_outer if outer else F.posexplode
-    exploded = df.select("*", explode(cut).alias("pos", "_e"))
+    keep = [c for c in df.columns if c not in ("_doc", "body")]
+    exploded = df.select(*keep, explode(cut).alias("pos", "_e"))
     return exploded.select(
-        *[c for c in df.columns],
+        *keep,
         F.col("pos").cast("int").alias("pos"),
         F.col("_e.a0").alias("timestamp_utc"),
         _no_nan(F.col("_e.a1")).alias("temperature_c"),

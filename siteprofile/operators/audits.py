@@ -31,7 +31,8 @@ def duplicate_response_audit(responses: DataFrame) -> DataFrame:
 
 def _distinct_responses(responses: DataFrame, *extra) -> DataFrame:
     cols = ["seq", "run_id", *SITE_KEY, "start_date", "end_date", "fetched_at", "status", *extra]
-    return responses.select(*cols).dropDuplicates(["seq"])
+    # Copies of a response are identical, so their small columns are too.
+    return responses.select(*cols).distinct()
 
 
 def refetch_audit(responses: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def timezone_drift_audit(locations: DataFrame, responses: DataFrame) -> DataFram
         p.where(B.is_object())
         .select("seq", *SITE_KEY, B.reported_timezone().alias("reported"))
         .where(F.col("reported").isNotNull())
-        .dropDuplicates(["seq"])
+        .distinct()
     )
     stored = locations.select("id", *SITE_KEY, F.col("timezone").alias("stored_timezone"))
     differing = reports.join(stored, SITE_KEY).where(F.col("reported") != F.col("stored_timezone"))

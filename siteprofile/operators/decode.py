@@ -19,7 +19,7 @@ def payload_decode(responses: DataFrame) -> DataFrame:
     p = B.parsed(responses.where(F.col("status") == 200).select("seq", "body"))
     lengths = [B.array_length(k) for k in B.ARRAY_KEYS]
     any_null = lengths[0].isNull() | lengths[1].isNull() | lengths[2].isNull() | lengths[3].isNull()
-    out = p.where(B.is_object()).select(
+    out = p.select(
         "seq",
         B.reported_timezone().alias("timezone"),
         (B.hourly_present() & ~B.hourly_null()).alias("has_hourly"),
@@ -28,25 +28,22 @@ def payload_decode(responses: DataFrame) -> DataFrame:
         lengths[2].alias("n_wind"),
         lengths[3].alias("n_solar"),
         F.when(~any_null, F.least(*lengths)).cast("int").alias("n_rows"),
+        B.is_object().alias("_object"),
     )
-    return out.dropDuplicates(["seq"])
+    # Copies of a response are identical, so their decoded rows are too.
+    return out.distinct().where(F.col("_object")).drop("_object")
 
 
 def responses_validate(responses: DataFrame) -> DataFrame:
     """Every response that a load must treat as broken, with its first reason."""
     p = B.parsed(responses.select("seq", "run_id", "status", "body"))
     flagged = p.select("seq", "run_id", B.broken_reason().alias("reason")).where(F.col("reason").isNotNull())
-    return flagged.dropDuplicates(["seq"])
-
-
-def usable_responses(responses: DataFrame) -> DataFrame:
-    """Responses whose body can be flattened: status 200, an object, no null hourly or array."""
-    p = B.parsed(responses)
-    return p.where((F.col("status") == 200) & B.is_object() & ~B.hourly_null() & ~B.any_array_null())
+    return flagged.distinct()
 
 
 def hourly_flatten(responses: DataFrame) -> DataFrame:
     """One row per (seq, position) of each usable body, cut to the shortest array."""
-    rows = B.hourly_rows(usable_responses(responses.select("seq", "status", "body")))
+    rows = B.hourly_rows(B.parsed(responses.select("seq", "status", "body")))
     out = rows.select("seq", "pos", "timestamp_utc", "temperature_c", "wind_speed_ms", "solar_rad_wm2")
-    return out.dropDuplicates(["seq", "pos"])
+    # Copies of a response yield identical rows; a keys-only aggregate drops them.
+    return out.distinct()
