@@ -98,3 +98,7 @@ def wind_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_wind_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return P.approx_wind_quantiles(*_tables(spark, folder))
+
+
+def wind_power_density(spark: SparkSession, folder: str) -> DataFrame:
+    return P.wind_power_density(*_tables(spark, folder))

@@ -318,3 +318,30 @@ def approx_wind_quantiles(locations: DataFrame, weather: DataFrame, accuracy: in
         F.col("q")[2].alias("p99_wind"),
         "n",
     )
+
+
+# Standard sea-level air density (kg/m3) and the km/h to m/s divisor.
+AIR_DENSITY = 1.225
+KMH_PER_MS = 3.6
+
+
+def wind_power_density(locations: DataFrame, weather: DataFrame, air_density: float = AIR_DENSITY, speed_divisor: float = KMH_PER_MS) -> DataFrame:
+    """Mean wind power density per name: 0.5 x air density x speed cubed, in W/m2.
+
+    Stored wind is in km/h and is divided by ``speed_divisor`` to get m/s
+    first. The cube weights gusty hours far more than the mean speed does.
+    Sums of speed and speed cubed are taken per site first and pooled by name.
+    """
+    v = F.col(WIND) / F.lit(speed_divisor)
+    per_site = weather.where(F.col(WIND).isNotNull()).groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(v).alias("s1"), F.sum(v * v * v).alias("s3")
+    )
+    pooled = per_site.join(site_names(locations), "location_id").groupBy("name").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("s1").alias("s1"), F.sum("s3").alias("s3")
+    )
+    return pooled.select(
+        "name",
+        "n",
+        (F.col("s1") / F.col("n")).alias("mean_wind_speed_ms"),
+        (F.lit(0.5 * air_density) * F.col("s3") / F.col("n")).alias("power_density_wm2"),
+    ).orderBy(F.col("power_density_wm2").desc(), F.col("name").asc())

@@ -29,6 +29,7 @@ CASES = [
     (J.solar_wind_correlation, S.SOLAR_WIND_CORRELATION_SQL, False),
     (J.wind_speed_histogram, S.WIND_SPEED_HISTOGRAM_SQL, False),
     (J.wind_speed_percentiles, S.WIND_SPEED_PERCENTILES_SQL, False),
+    (J.wind_power_density, S.WIND_POWER_DENSITY_SQL, True),
 ]
 
 
