@@ -70,3 +70,19 @@ def test_load_run_report(spark, folder, expected):
     report = {r["run_id"]: r for r in J.load_run_report(spark, folder).collect()}
     assert {k: r["stop_seq"] for k, r in report.items() if r["stop_seq"] is not None} == stops
     assert sum(r["n_readings"] for r in report.values()) == len(appended)
+
+
+def test_hourly_insert_ignore(spark, folder):
+    import pyarrow.parquet as pq
+
+    locs = pq.read_table(f"{folder}/locations.parquet").to_pylist()
+    by_id = {r["id"]: (r["name"], r["latitude"], r["longitude"]) for r in locs}
+    stored = {(by_id[w["location_id"]], w["timestamp_utc"]) for w in pq.read_table(f"{folder}/weather_hourly.parquet").to_pylist() if w["location_id"] in by_id}
+    first = {}
+    for r in brute.responses(folder):
+        site = (r["name"], r["latitude"], r["longitude"])
+        for seq, pos, ts, t, w, s in brute.flatten(r):
+            if ts is None or (site, ts) in stored or (site, ts) in first:
+                continue
+            first[(site, ts)] = (*site, ts, seq, pos, t, w, s)
+    assert_same(rows_of(J.hourly_insert_ignore(spark, folder)), list(first.values()))
