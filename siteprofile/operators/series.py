@@ -284,3 +284,50 @@ def refetch_plan(locations: DataFrame, weather: DataFrame, end_date: str = "2025
         "location_id", "name", "latitude", "longitude",
         day_text("s").alias("start_date"), day_text("e").alias("end_date"), "missing_hours",
     )
+
+
+# Solar constant (W/m2), the eccentricity amplitude and the declination
+# amplitude (degrees) of the standard daily extraterrestrial irradiation formula.
+SOLAR_CONSTANT = 1367.0
+ECCENTRICITY = 0.033
+DECLINATION_DEG = 23.45
+
+
+def extraterrestrial_kwh_m2(latitude: Column, day_of_year: Column) -> Column:
+    """Daily solar energy on a horizontal surface above the atmosphere, in kWh/m2.
+
+    H0 = 24/pi x Gsc x (1 + e cos(2 pi n / 365)) x (cos phi cos d sin ws + ws sin phi sin d),
+    with declination d = 23.45 deg x sin(2 pi (284 + n) / 365) and sunset hour
+    angle ws = arccos(-tan phi tan d), clamped for polar day and night.
+    """
+    phi = F.radians(latitude)
+    n = day_of_year.cast("double")
+    decl = F.radians(F.lit(DECLINATION_DEG) * F.sin(F.lit(2 * 3.141592653589793) * (F.lit(284.0) + n) / F.lit(365.0)))
+    cos_ws = F.least(F.greatest(-F.tan(phi) * F.tan(decl), F.lit(-1.0)), F.lit(1.0))
+    ws = F.acos(cos_ws)
+    ecc = F.lit(1.0) + F.lit(ECCENTRICITY) * F.cos(F.lit(2 * 3.141592653589793) * n / F.lit(365.0))
+    geometry = F.cos(phi) * F.cos(decl) * F.sin(ws) + ws * F.sin(phi) * F.sin(decl)
+    return F.lit(24.0 / 3.141592653589793 * SOLAR_CONSTANT / 1000.0) * ecc * geometry
+
+
+def solar_clearness_index(locations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per stored site and UTC day: solar energy received, the extraterrestrial
+    energy for the site's latitude and day of year, and their ratio.
+
+    Hours are named as in the series jobs, with the lowest-id row standing for
+    each hour. The ratio is given only for days with solar at all 24 hours, so
+    that a day with missing hours is not taken for a cloudy one.
+    """
+    per_day = (
+        hourly_series(weather)
+        .groupBy("location_id", F.floor(F.col("hour") / 24).alias("day"))
+        .agg(F.count("solar_rad_wm2").alias("n_solar_hours"), (F.sum("solar_rad_wm2") / 1000).alias("solar_kwh_m2"))
+    )
+    sites = locations.select(F.col("id").alias("location_id"), "name", "latitude")
+    date = F.date_from_unix_date(F.col("day").cast("int"))
+    out = per_day.join(sites, "location_id").select(
+        "location_id", "name", date.cast("string").alias("date"), "n_solar_hours", "solar_kwh_m2",
+        extraterrestrial_kwh_m2(F.col("latitude"), F.dayofyear(date)).alias("extraterrestrial_kwh_m2"),
+    )
+    ok = (F.col("n_solar_hours") == 24) & (F.col("extraterrestrial_kwh_m2") > 0)
+    return out.withColumn("clearness_index", F.when(ok, F.col("solar_kwh_m2") / F.col("extraterrestrial_kwh_m2")))

@@ -233,3 +233,29 @@ WITH w AS (
 d AS (SELECT name, latitude, longitude, unnest(generate_series(s, e, INTERVAL 1 DAY)) AS day FROM w)
 SELECT strftime(day, '%Y-%m-%d') AS date, count(DISTINCT (name, latitude, longitude)) AS n_sites FROM d GROUP BY date
 """
+
+SOLAR_CLEARNESS_INDEX_SQL = f"""
+WITH {_HOURS},
+d AS (
+  SELECT location_id, hour // 24 AS day, count(solar_rad_wm2) AS n_solar_hours, sum(solar_rad_wm2) / 1000 AS solar_kwh_m2
+  FROM series GROUP BY location_id, day
+),
+g AS (
+  SELECT d.*, l.name, l.latitude, DATE '1970-01-01' + CAST(d.day AS INTEGER) AS dt,
+         radians(l.latitude) AS phi,
+         radians(23.45 * sin(2 * pi() * (284 + dayofyear(DATE '1970-01-01' + CAST(d.day AS INTEGER))) / 365)) AS decl,
+         CAST(dayofyear(DATE '1970-01-01' + CAST(d.day AS INTEGER)) AS DOUBLE) AS n
+  FROM d JOIN locations l ON l.id = d.location_id
+),
+h AS (
+  SELECT *, acos(least(greatest(-tan(phi) * tan(decl), -1.0), 1.0)) AS ws FROM g
+),
+e AS (
+  SELECT *, 24 / pi() * 1367.0 / 1000 * (1 + 0.033 * cos(2 * pi() * n / 365))
+            * (cos(phi) * cos(decl) * sin(ws) + ws * sin(phi) * sin(decl)) AS h0
+  FROM h
+)
+SELECT location_id, name, strftime(dt, '%Y-%m-%d') AS date, n_solar_hours, solar_kwh_m2, h0 AS extraterrestrial_kwh_m2,
+       CASE WHEN n_solar_hours = 24 AND h0 > 0 THEN solar_kwh_m2 / h0 END AS clearness_index
+FROM e
+"""

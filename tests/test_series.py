@@ -35,6 +35,7 @@ CASES = [
     (J.duplicate_response_audit, S.DUPLICATE_RESPONSE_AUDIT_SQL),
     (J.refetch_audit, S.REFETCH_AUDIT_SQL),
     (J.site_fetch_history, S.SITE_FETCH_HISTORY_SQL),
+    (J.solar_clearness_index, S.SOLAR_CLEARNESS_INDEX_SQL),
 ]
 
 
