@@ -99,3 +99,19 @@ def load_run_report(spark: SparkSession, folder: str) -> DataFrame:
     report = L.run_report(load.journal("facts"), load.journal("stops"), load.journal("sites"), load.journal("readings"))
     report.write.parquet(table_path(store, "load_run_report"))
     return spark.read.parquet(table_path(store, "load_run_report"))
+
+
+def site_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The sites to load, in listing order."""
+    return read_sites(spark, folder).orderBy("seq")
+
+
+def surrogate_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the load and return the readings it appended as stored, with their new ids.
+
+    Ids are unique, above every stored id and increase in arrival order.
+    """
+    store = new_store(spark, folder)
+    stored_max = S.weather(spark, store).select(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    L.WeatherLoad(spark, store, read_responses(spark, folder)).run()
+    return S.weather(spark, store).where(F.col("id") > stored_max).orderBy("id")

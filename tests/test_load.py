@@ -86,3 +86,12 @@ def test_hourly_insert_ignore(spark, folder):
                 continue
             first[(site, ts)] = (*site, ts, seq, pos, t, w, s)
     assert_same(rows_of(J.hourly_insert_ignore(spark, folder)), list(first.values()))
+
+
+def test_surrogate_ids_follow_arrival_order(spark, folder, expected):
+    _, appended, _ = expected
+    rows = J.surrogate_ids(spark, folder).collect()
+    assert len(rows) == len(appended)
+    stored_max = S.weather(spark, folder).select(F.max("id")).first()[0]
+    ids = [r["id"] for r in rows]
+    assert ids == sorted(set(ids)) and min(ids) > stored_max
