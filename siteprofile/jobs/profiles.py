@@ -102,3 +102,7 @@ def approx_wind_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def wind_power_density(spark: SparkSession, folder: str) -> DataFrame:
     return P.wind_power_density(*_tables(spark, folder))
+
+
+def capacity_factor_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return P.capacity_factor_estimate(*_tables(spark, folder))

@@ -345,3 +345,53 @@ def wind_power_density(locations: DataFrame, weather: DataFrame, air_density: fl
         (F.col("s1") / F.col("n")).alias("mean_wind_speed_ms"),
         (F.lit(0.5 * air_density) * F.col("s3") / F.col("n")).alias("power_density_wm2"),
     ).orderBy(F.col("power_density_wm2").desc(), F.col("name").asc())
+
+
+# Standard turbine and array assumptions of the capacity factor estimate:
+# measurement and hub heights (m), wind shear exponent, cut-in, rated and
+# cut-out speeds (m/s), reference irradiance (W/m2) and PV performance ratio.
+MEASUREMENT_HEIGHT_M = 10.0
+HUB_HEIGHT_M = 100.0
+SHEAR_EXPONENT = 1.0 / 7.0
+CUT_IN_MS = 3.0
+RATED_MS = 12.0
+CUT_OUT_MS = 25.0
+REFERENCE_IRRADIANCE = 1000.0
+PERFORMANCE_RATIO = 0.8
+
+
+def turbine_output(speed_kmh: Column) -> Column:
+    """Output fraction of the standard turbine for a stored 10 m wind speed (km/h)."""
+    hub = speed_kmh / F.lit(KMH_PER_MS) * F.lit((HUB_HEIGHT_M / MEASUREMENT_HEIGHT_M) ** SHEAR_EXPONENT)
+    ramp = (F.pow(hub, 3) - F.lit(CUT_IN_MS**3)) / F.lit(RATED_MS**3 - CUT_IN_MS**3)
+    return (
+        F.when((hub < CUT_IN_MS) | (hub >= CUT_OUT_MS), F.lit(0.0))
+        .when(hub >= RATED_MS, F.lit(1.0))
+        .otherwise(ramp)
+    )
+
+
+def array_output(irradiance: Column) -> Column:
+    """Output fraction of the PV array: irradiance over the reference, capped, times the performance ratio."""
+    return F.least(F.greatest(irradiance, F.lit(0.0)) / F.lit(REFERENCE_IRRADIANCE), F.lit(1.0)) * F.lit(PERFORMANCE_RATIO)
+
+
+def capacity_factor_estimate(locations: DataFrame, weather: DataFrame) -> DataFrame:
+    """Expected mean output of a standard wind turbine and PV array per site name.
+
+    Each reading's output fraction is summed per site first and pooled by
+    name; each factor is the mean over that measure's non-null readings and is
+    null when there are none.
+    """
+    wind_out = F.when(F.col(WIND).isNotNull(), turbine_output(F.col(WIND)))
+    solar_out = F.when(F.col(SOLAR).isNotNull(), array_output(F.col(SOLAR)))
+    per_site = weather.groupBy("location_id").agg(
+        F.count(WIND).alias("n_w"), F.sum(wind_out).alias("s_w"), F.count(SOLAR).alias("n_s"), F.sum(solar_out).alias("s_s")
+    )
+    pooled = per_site.join(site_names(locations), "location_id").groupBy("name").agg(
+        F.sum("n_w").cast("long").alias("n_wind"),
+        (F.sum("s_w") / F.sum("n_w")).alias("wind_capacity_factor"),
+        F.sum("n_s").cast("long").alias("n_solar"),
+        (F.sum("s_s") / F.sum("n_s")).alias("solar_capacity_factor"),
+    )
+    return pooled.orderBy("name")

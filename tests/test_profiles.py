@@ -30,6 +30,7 @@ CASES = [
     (J.wind_speed_histogram, S.WIND_SPEED_HISTOGRAM_SQL, False),
     (J.wind_speed_percentiles, S.WIND_SPEED_PERCENTILES_SQL, False),
     (J.wind_power_density, S.WIND_POWER_DENSITY_SQL, True),
+    (J.capacity_factor_estimate, S.CAPACITY_FACTOR_ESTIMATE_SQL, True),
 ]
 
 
