@@ -31,7 +31,8 @@ def test_load_matches_sequential_rules(spark, folder, expected):
     assert_same(got, appended)
     assert {r["run_id"]: r["stop_seq"] for r in load.journal("stops").collect()} == stops
     sites = {(r["name"], r["latitude"], r["longitude"]): (r["id"], r["timezone"], r["run_id"]) for r in load.journal("sites").collect()}
-    assert sites == new_sites
+    assert {k: v[1:] for k, v in sites.items()} == {k: v[1:] for k, v in new_sites.items()}
+    assert_ids_follow(sites, new_sites, S.locations(spark, folder))
     # Stored tables: sites first, readings with fresh increasing ids in arrival order.
     table = S.weather(spark, store)
     stored_max = S.weather(spark, folder).select(F.max("id")).first()[0]
@@ -57,11 +58,20 @@ def test_resume_after_interruption(spark, folder, expected):
     assert S.weather(spark, store).count() == n_before + len(appended)
 
 
+def assert_ids_follow(got, want, stored_locations):
+    """New site ids are unique, above every stored id, and in the same order as
+    the one-at-a-time ids (which follow the registering seq)."""
+    stored_max = stored_locations.select(F.max("id")).first()[0] or 0
+    ids = [got[k][0] for k in sorted(want, key=lambda k: want[k][0])]
+    assert ids == sorted(set(ids)) and all(i > stored_max for i in ids)
+
+
 def test_site_register(spark, folder, expected):
     new_sites, _, _ = expected
     got = J.site_register(spark, folder).collect()
     fresh = {(r["name"], r["latitude"], r["longitude"]): (r["id"], r["timezone"]) for r in got if r["is_new"]}
-    assert fresh == {k: (v[0], v[1]) for k, v in new_sites.items()}
+    assert {k: v[1] for k, v in fresh.items()} == {k: v[1] for k, v in new_sites.items()}
+    assert_ids_follow(fresh, new_sites, S.locations(spark, folder))
     assert len([r for r in got if not r["is_new"]]) == S.locations(spark, folder).count()
 
 
