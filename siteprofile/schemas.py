@@ -1,8 +1,6 @@
 """Explicit schemas for every table the jobs read or write; nothing is inferred."""
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -89,19 +87,3 @@ TABLE_SCHEMAS = {
     "locations": LOCATIONS,
     "weather_hourly": WEATHER_HOURLY,
 }
-
-__all__ = [
-    "ARCHIVE_VARIABLES",
-    "ArrayType",
-    "BODY_HOURLY",
-    "BODY_TOP",
-    "BODY_TYPED",
-    "BooleanType",
-    "LOCATIONS",
-    "MEASURES",
-    "READING_COLUMNS",
-    "RESPONSES",
-    "SITES",
-    "TABLE_SCHEMAS",
-    "WEATHER_HOURLY",
-]

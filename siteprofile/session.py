@@ -7,7 +7,6 @@ intermediate tables and keep streaming checkpoints.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,10 +64,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared folder, for one job's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def join_path(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts if p)
-
-
-__all__ = ["RECOMMENDED_CONF", "fresh_dir", "join_path", "local_session", "shared_dir", "os"]
