@@ -51,7 +51,7 @@ def hour_text(index) -> Column:
     """``YYYY-MM-DDTHH:00`` for an hour index from :func:`hour_index`."""
     i = _col(index)
     day = F.date_from_unix_date(F.floor(i / 24).cast("int"))
-    return F.concat(day.cast("string"), F.lit("T"), F.lpad((i % 24).cast("string"), 2, "0"), F.lit(":00"))
+    return F.concat(day.cast("string"), F.lit("T"), F.lpad(F.pmod(i, F.lit(24)).cast("string"), 2, "0"), F.lit(":00"))
 
 
 def day_text(day_index) -> Column:
