@@ -47,3 +47,13 @@ def hourly_flatten(responses: DataFrame) -> DataFrame:
     out = rows.select("seq", "pos", "timestamp_utc", "temperature_c", "wind_speed_ms", "solar_rad_wm2")
     # Copies of a response yield identical rows; a keys-only aggregate drops them.
     return out.distinct()
+
+
+def quarantine_rows(responses: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The flagged responses as stored, each seq once, with their reason.
+
+    Only flagged seqs are joined back to the bodies; copies of a response are
+    identical, so one row per seq is kept by a keys-only aggregate.
+    """
+    reasons = flagged.select("seq", "reason")
+    return responses.join(reasons, "seq").distinct()

@@ -54,3 +54,16 @@ def test_odd_bodies(spark):
     assert decoded[4] == (4, None, False, 0, 0, 0, 0, 0)
     assert decoded[8] == (8, "UTC", False, None, None, None, None, None)
     assert 5 not in decoded and 7 not in decoded
+
+
+def test_quarantine_holds_flagged_responses_once(spark, folder):
+    from siteprofile.jobs import loading as J
+    from siteprofile.session import fresh_dir
+
+    path = fresh_dir(spark, "quarantine-test")
+    got = rows_of(J.responses_validate(spark, folder, path))
+    want = [(r["seq"], r["run_id"], brute.reason(r)) for r in brute.responses(folder) if brute.reason(r)]
+    assert_same(got, want)
+    stored = spark.read.parquet(path)
+    assert stored.count() == len(want)
+    assert set(stored.columns) >= {"seq", "run_id", "status", "body", "reason"}
