@@ -80,7 +80,7 @@ def solar_time_profile(spark: SparkSession, folder: str) -> DataFrame:
     return P.solar_time_profile(*_tables(spark, folder))
 
 
-def grid_cell_profile(spark: SparkSession, folder: str, cell_degrees: float = 1.0) -> DataFrame:
+def grid_cell_profile(spark: SparkSession, folder: str, cell_degrees: int = 1) -> DataFrame:
     return P.grid_cell_profile(*_tables(spark, folder), cell_degrees)
 
 

@@ -233,15 +233,19 @@ def solar_time_profile(locations: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def grid_cell_profile(locations: DataFrame, weather: DataFrame, cell_degrees: float = 1.0) -> DataFrame:
-    """Mean solar and wind per latitude-longitude cell of ``cell_degrees``."""
+def grid_cell_profile(locations: DataFrame, weather: DataFrame, cell_degrees: int = 1) -> DataFrame:
+    """Mean solar and wind per latitude-longitude cell of ``cell_degrees`` whole degrees.
+
+    A cell is named by its lower corner in degrees, so with 1-degree cells
+    longitude -104.2 falls in cell -105.
+    """
     per_site = weather.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("n_rows"), *_sum_count(SOLAR, "s"), *_sum_count(WIND, "w")
     )
     sites = locations.select(
         F.col("id").alias("location_id"),
-        F.floor(F.col("latitude") / cell_degrees).cast("int").alias("cell_lat"),
-        F.floor(F.col("longitude") / cell_degrees).cast("int").alias("cell_lon"),
+        (F.floor(F.col("latitude") / cell_degrees) * cell_degrees).cast("int").alias("cell_lat"),
+        (F.floor(F.col("longitude") / cell_degrees) * cell_degrees).cast("int").alias("cell_lon"),
     )
     return (
         per_site.join(sites, "location_id")

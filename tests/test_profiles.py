@@ -61,3 +61,10 @@ def test_approx_quantiles_are_close_to_exact(spark, sf001):
             target = -(-int(p * 100) * n // 100)
             positions = [i + 1 for i, v in enumerate(vs) if v == r[col]]
             assert positions and min(abs(q - target) for q in positions) <= 0.01 * n + 1e-9
+
+
+def test_grid_cells_name_their_lower_corner(spark, sf001):
+    got = rows_of(J.grid_cell_profile(spark, sf001, cell_degrees=2))
+    want = duck(sf001).execute(S.GRID_CELL_PROFILE_SQL.replace("floor(l.latitude)", "floor(l.latitude / 2) * 2").replace("floor(l.longitude)", "floor(l.longitude / 2) * 2")).fetchall()
+    assert_same(got, want)
+    assert all(r[0] % 2 == 0 and r[1] % 2 == 0 for r in got)
