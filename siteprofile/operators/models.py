@@ -196,23 +196,39 @@ def wind_shapes(weather: DataFrame) -> DataFrame:
     return complete.select("location_id", F.transform(vec, lambda v: v / norm).alias("u"))
 
 
-def _top_similar(k: int):
+def _top_similar(k: int, chunk_rows: int = 1000):
+    """Score query sites against candidate sites, ``chunk_rows`` query sites at a
+    time, keeping the best ``k`` others per query site (ties by smaller id)."""
+
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"location_id": [], "rank": [], "other_id": [], "similarity": []})
         if left.empty or right.empty:
-            return pd.DataFrame({"location_id": [], "rank": [], "other_id": [], "similarity": []})
-        a = np.stack(left["u"].to_numpy())
+            return empty
         b = np.stack(right["u"].to_numpy())
-        ids_a = left["location_id"].to_numpy()
         ids_b = right["location_id"].to_numpy()
-        sims = a @ b.T
         out = []
-        for i in range(len(ids_a)):
-            mask = ids_b != ids_a[i]
-            s, o = sims[i][mask], ids_b[mask]
-            order = np.lexsort((o, -s))[:k]
-            for r, j in enumerate(order, start=1):
-                out.append((int(ids_a[i]), r, int(o[j]), float(s[j])))
-        return pd.DataFrame(out, columns=["location_id", "rank", "other_id", "similarity"])
+        for start in range(0, len(left), chunk_rows):
+            part = left.iloc[start : start + chunk_rows]
+            a = np.stack(part["u"].to_numpy())
+            ids_a = part["location_id"].to_numpy()
+            sims = a @ b.T
+            sims[ids_a[:, None] == ids_b[None, :]] = -np.inf
+            keep = min(len(ids_b), k + 1)
+            cand = np.argpartition(-sims, keep - 1, axis=1)[:, :keep] if keep < len(ids_b) else np.tile(np.arange(len(ids_b)), (len(ids_a), 1))
+            for i in range(len(ids_a)):
+                c = cand[i]
+                s_c, o_c = sims[i][c], ids_b[c]
+                # Candidates tied with the k-th score may lie outside the partition; widen to all of them.
+                if keep < len(ids_b):
+                    kth = np.sort(s_c)[::-1][min(k, len(s_c)) - 1]
+                    tied = np.nonzero(sims[i] >= kth)[0]
+                    s_c, o_c = sims[i][tied], ids_b[tied]
+                valid = np.isfinite(s_c)
+                s_c, o_c = s_c[valid], o_c[valid]
+                order = np.lexsort((o_c, -s_c))[:k]
+                for r, j in enumerate(order, start=1):
+                    out.append((int(ids_a[i]), r, int(o_c[j]), float(s_c[j])))
+        return pd.DataFrame(out, columns=["location_id", "rank", "other_id", "similarity"]) if out else empty
 
     return score
 
@@ -224,7 +240,8 @@ def similar_sites(weather: DataFrame, k: int = 5, block_rows: int = 20_000) -> D
     Each task scores one block of query sites against one block of candidate
     sites with a matrix product and keeps only the best ``k`` per query site;
     the per-block winners are then merged. No pair of sites is ever written
-    out, and each task holds two bounded blocks whatever the number of sites.
+    out, and each task holds two bounded blocks and scores them in chunks of
+    query sites, whatever the number of sites.
     """
     shapes = wind_shapes(weather).checkpoint()
     n = shapes.count()

@@ -97,3 +97,20 @@ def test_site_profile_clusters_and_refetch_plan_run(spark, sf001):
     assert clusters and all(0 <= r["cluster"] < 4 for r in clusters)
     plan = J.refetch_plan(spark, sf001).collect()
     assert plan and all(r["start_date"] <= r["end_date"] <= "2025-01-01" for r in plan)
+
+
+def test_block_scorer_matches_brute_force_with_ties():
+    import pandas as pd
+
+    rng = np.random.default_rng(3)
+    vecs = rng.integers(0, 3, size=(60, 24)).astype(float) + 0.1
+    vecs[10] = vecs[11] = vecs[12] = vecs[13]  # exact ties in similarity
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    frame = pd.DataFrame({"location_id": np.arange(100, 160), "u": list(unit)})
+    got = M._top_similar(5, chunk_rows=7)(frame, frame)
+    want = []
+    for i, a in enumerate(unit):
+        sims = sorted((-(float(a @ b)), 100 + j) for j, b in enumerate(unit) if j != i)[:5]
+        want += [(100 + i, r, o, -s) for r, (s, o) in enumerate(sims, start=1)]
+    got_rows = [(int(a), int(b), int(c), round(d, 9)) for a, b, c, d in got.itertuples(index=False)]
+    assert got_rows == [(a, b, c, round(d, 9)) for a, b, c, d in want]
