@@ -1,0 +1,30 @@
+"""Connected components of a graph that stays distributed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siteprofile.llm.common import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``edges (a, b)`` but the roots themselves; a root is its component's smallest node.
+
+    Alternates two steps until nothing changes: every node hands its larger
+    neighbours, then its smaller ones, to the smallest of them. The number of
+    rounds grows with the logarithm of a component's width. Rows at hot nodes are
+    only grouped with partial results or joined, never gathered.
+    """
+    edges, seen = edges.where("a <> b"), None
+    while True:
+        both = edges.select("a", "b").union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        down = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = down.groupBy("a").agg(F.min("b").alias("b"))
+        others = down.join(least.withColumnRenamed("b", "m"), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = stored(least.union(others).distinct(), "components")
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        seen = state
