@@ -42,23 +42,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sitep
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, shared by all executors.
 
-    When the session names none and runs in local mode, a private folder is
-    created and registered; on a cluster an unset folder is an error, since a
-    machine-local folder would not be visible to other executors.
+    ``spark.checkpoint.dir`` names it. When it is unset and the session runs in
+    local mode, a private folder is created and registered; on a cluster an
+    unset folder is an error, since a machine-local folder would not be visible
+    to other executors.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    current = tempfile.mkdtemp(prefix="siteprofile-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
-    return current
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="siteprofile-ckpt-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
