@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,13 +52,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+@lru_cache(maxsize=4)
+def _power_table(base: int, n: int) -> np.ndarray:
     out = np.ones(1, np.uint64)
     step = base
     while len(out) < n:
         out = np.concatenate([out, out * np.uint64(step)])
         step = step * step % (1 << 64)
-    return out[:n]
+    return out
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from a table whose size is the next power of two."""
+    return _power_table(base, 1 << max(16, n.bit_length()))[:n]
 
 
 def substring_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -69,6 +76,15 @@ def substring_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, see
     return mix((sums[ends] - sums[starts]) * back[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` bytes, by their starts."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(data)), out=sums[1:])
+    runs = sums[width:] - sums[:-width]
+    runs *= _powers(pow(BASE, -1, 1 << 64), len(runs))
+    return mix(runs)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
