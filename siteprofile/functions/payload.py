@@ -76,21 +76,17 @@ def _slow_doc(body: Column) -> Column:
     def with_top(m: Column) -> Column:
         return F.transform(F.array(F.from_json(m["hourly"], BODY_HOURLY)), lambda h: with_hourly(m, h))[0]
 
-    return F.transform(F.array(F.from_json(body, BODY_TOP)), with_top)[0]
+    top = F.transform(F.array(_read_strictly(body, BODY_TOP)), _sole_item)
+    return F.transform(top, with_top)[0]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than cores over all cores.
+def _sole_item(items: Column) -> Column:
+    return F.when(F.size(items) == 1, items[0])
 
-    Parsing bodies is CPU-bound; a small table stored as a few row groups
-    would otherwise parse on a few cores. Inputs that already scan as many
-    partitions, as any large table does, are left alone, so this never
-    shuffles the bodies of a large input.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+def _read_strictly(body: Column, kind: str) -> Column:
+    """The body as the only item of a JSON array, so that text after the object or a second object makes it invalid."""
+    return F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
 
 
 def _doc_of(j: Column, body: Column) -> Column:
@@ -115,8 +111,8 @@ def parsed(df: DataFrame, body: str = "body") -> DataFrame:
     parse into their conditions. Each body is parsed once.
     """
     b = F.col(body)
-    doc = F.transform(F.array(F.from_json(b, BODY_TYPED)), lambda j: _doc_of(j, b))
-    return spread(df).select("*", F.explode(doc).alias("_doc"))
+    doc = F.transform(F.array(_read_strictly(b, BODY_TYPED)), lambda items: _doc_of(_sole_item(items), b))
+    return df.select("*", F.explode(doc).alias("_doc"))
 
 
 def _d(field: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A stored text names an hour when it is YYYY-MM-DDTHH:00, optionally ':00' more.
-HOUR_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):00(:00)?$"
+HOUR_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):00(:00)?\z"
 
 
 def _col(c) -> Column:

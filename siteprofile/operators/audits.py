@@ -21,12 +21,12 @@ ALL_COLUMNS = [f.name for f in RESPONSES.fields]
 
 def duplicate_response_audit(responses: DataFrame) -> DataFrame:
     """Seqs stored more than once: how many copies, and whether all are identical."""
-    repeated = responses.groupBy("seq").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    # Only rows of repeated seqs are compared in full; the repeated set is small.
-    rows = responses.join(repeated.select("seq"), "seq", "left_semi")
-    whole = F.struct(*ALL_COLUMNS)
-    same = rows.groupBy("seq").agg(F.min(whole).eqNullSafe(F.max(whole)).alias("identical"))
-    return repeated.join(same, "seq").select("seq", "copies", "identical")
+    # Rows are compared by a digest, so no body is shuffled. Flags tell a null from a value that hashes alike.
+    whole = F.xxhash64(*ALL_COLUMNS, *[F.col(c).isNull() for c in ALL_COLUMNS])
+    copies = responses.select("seq", whole.alias("digest")).groupBy("seq").agg(
+        F.count(F.lit(1)).alias("copies"), (F.min("digest") == F.max("digest")).alias("identical")
+    )
+    return copies.where(F.col("copies") >= 2)
 
 
 def _distinct_responses(responses: DataFrame, *extra) -> DataFrame:

@@ -18,12 +18,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteprofile.functions.timekeys import hour_of_day, hour_text
 from siteprofile.operators.profiles import site_names
 from siteprofile.operators.series import hourly_series, wind_pairs
+from siteprofile.session import shared_dir
 
 WIND = "wind_speed_ms"
 SOLAR = "solar_rad_wm2"
@@ -37,11 +38,12 @@ def _weibull_sums(values: DataFrame, k: DataFrame) -> DataFrame:
     )
 
 
-def weibull_wind_fit(locations: DataFrame, weather: DataFrame, max_iter: int = 60, tol: float = 1e-10) -> DataFrame:
+def weibull_wind_fit(locations: DataFrame, weather: DataFrame, tol: float = 1e-10) -> DataFrame:
     """Maximum-likelihood Weibull shape and scale of each name's positive wind speeds.
 
     Shape and scale are null when a name has fewer than two values or all are equal.
     """
+    shared_dir(weather.sparkSession)
     positive = weather.where(F.col(WIND).isNotNull() & (F.col(WIND) > 0))
     per_site = positive.groupBy("location_id", F.col(WIND).alias("x")).agg(F.count(F.lit(1)).alias("c"))
     counts = per_site.join(site_names(locations), "location_id").groupBy("name", "x").agg(F.sum("c").alias("c"))
@@ -60,7 +62,7 @@ def weibull_wind_fit(locations: DataFrame, weather: DataFrame, max_iter: int = 6
     )
     sd = F.sqrt(F.greatest(F.col("mean_lx2") - F.col("mean_lx") * F.col("mean_lx"), F.lit(1e-12)))
     k = fit_names.select("name", (F.lit(math.pi / math.sqrt(6)) / sd).alias("k"), "mean_lx").checkpoint()
-    for _ in range(max_iter):
+    while True:
         sums = _weibull_sums(values, k.select("name", "k"))
         step = k.join(sums, "name").select(
             "name",
@@ -71,10 +73,10 @@ def weibull_wind_fit(locations: DataFrame, weather: DataFrame, max_iter: int = 6
         )
         proposed = F.col("k") - F.col("g") / F.col("dg")
         nxt = step.select(
-            "name", "mean_lx", F.when(proposed > 0, proposed).otherwise(F.col("k") / 2).alias("k"), F.abs(F.col("g") / F.col("dg")).alias("delta")
+            "name", "mean_lx", F.when(proposed > 0, proposed).otherwise(F.col("k") / 2).alias("k"), (F.abs(F.col("g") / F.col("dg")) / F.greatest("k", F.lit(1.0))).alias("delta")
         ).checkpoint()
         k = nxt.select("name", "k", "mean_lx")
-        if nxt.agg(F.max("delta")).first()[0] <= tol:
+        if not nxt.where(F.col("delta") > tol).head(1):
             break
     sums = _weibull_sums(values, k.select("name", "k")).join(k, "name").join(fit_names.select("name", "xmax", "n"), "name")
     scale = F.col("xmax") * F.pow(F.col("s0") / F.col("n"), 1 / F.col("k"))
@@ -162,6 +164,11 @@ def hourly_shapes(weather: DataFrame) -> DataFrame:
     return per_hour.groupBy("location_id").agg(*cols)
 
 
+def _mean_of_known(values: list[Column]) -> Column:
+    known = sum(v.isNotNull().cast("int") for v in values)
+    return F.when(known > 0, sum(F.coalesce(v, F.lit(0.0)) for v in values) / known)
+
+
 def site_profile_clusters(locations: DataFrame, weather: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Group sites into ``k`` regimes by k-means on their hourly solar and wind shapes.
 
@@ -172,8 +179,7 @@ def site_profile_clusters(locations: DataFrame, weather: DataFrame, k: int = 4,
     from pyspark.ml.feature import VectorAssembler
 
     shapes = hourly_shapes(weather)
-    s_mean = sum(F.coalesce(F.col(f"s{h}"), F.lit(0.0)) for h in range(24)) / 24
-    w_mean = sum(F.coalesce(F.col(f"w{h}"), F.lit(0.0)) for h in range(24)) / 24
+    s_mean, w_mean = (_mean_of_known([F.col(f"{m}{h}") for h in range(24)]) for m in "sw")
     feats = []
     for h in range(24):
         feats.append(F.coalesce(F.when(s_mean > 0, F.col(f"s{h}") / s_mean), F.lit(1.0)).alias(f"fs{h}"))
@@ -182,7 +188,9 @@ def site_profile_clusters(locations: DataFrame, weather: DataFrame, k: int = 4,
     names = [f"fs{h}" for h in range(24)] + [f"fw{h}" for h in range(24)]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
     n = vectors.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    if n < 2:  # k-means needs two groups at least
+        return vectors.select("location_id", "name", F.lit(0).alias("cluster"), "mean_solar_wm2", "mean_wind_ms")
+    model = KMeans(k=max(2, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("location_id", "name", F.col("cluster").cast("int"), "mean_solar_wm2", "mean_wind_ms")
 
 
@@ -211,7 +219,7 @@ def _top_similar(k: int, chunk_rows: int = 1000):
             part = left.iloc[start : start + chunk_rows]
             a = np.stack(part["u"].to_numpy())
             ids_a = part["location_id"].to_numpy()
-            sims = a @ b.T
+            sims = np.round(a @ b.T, 12)  # equal shapes tie whatever the order of summation
             sims[ids_a[:, None] == ids_b[None, :]] = -np.inf
             keep = min(len(ids_b), k + 1)
             cand = np.argpartition(-sims, keep - 1, axis=1)[:, :keep] if keep < len(ids_b) else np.tile(np.arange(len(ids_b)), (len(ids_a), 1))
@@ -243,6 +251,7 @@ def similar_sites(weather: DataFrame, k: int = 5, block_rows: int = 20_000) -> D
     out, and each task holds two bounded blocks and scores them in chunks of
     query sites, whatever the number of sites.
     """
+    shared_dir(weather.sparkSession)
     shapes = wind_shapes(weather).checkpoint()
     n = shapes.count()
     n_blocks = max(1, math.ceil(n / block_rows))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from siteprofile.functions.timekeys import hour_of_day, month_of, year_of
 from siteprofile.operators.ordering import rank_descending
+from siteprofile.session import shared_dir
 
 SOLAR = "solar_rad_wm2"
 WIND = "wind_speed_ms"
@@ -117,10 +118,14 @@ def renewable_ranking(index: DataFrame) -> DataFrame:
     """Rank names by the renewable index with shared ranks, and each name's share of the total.
 
     The total is a scalar subquery evaluated once; ranks come from a
-    range-partitioned running count, never from a single-task window.
+    range-partitioned running count, never from a single-task window. The index
+    is worked out once: its last digits can differ between two runs, and ranks
+    are joined by its value.
     """
+    shared_dir(index.sparkSession)
+    index = index.select("name", "combined_renewable_index").checkpoint()
     total = index.select(F.sum("combined_renewable_index")).scalar()
-    ranked = rank_descending(index.select("name", "combined_renewable_index"), "combined_renewable_index")
+    ranked = rank_descending(index, "combined_renewable_index")
     return ranked.select(
         "name",
         "combined_renewable_index",

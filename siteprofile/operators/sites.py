@@ -40,8 +40,12 @@ def orphan_readings(weather: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def name_canonical(name):
-    """Trimmed, inner white space collapsed to one space, lower-cased; accents kept."""
-    return F.lower(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
+    """Trimmed, inner white space collapsed to one space, lower-cased; accents kept.
+
+    Characters are lower-cased one by one, so a letter's form does not depend on its place in the word.
+    """
+    plain = F.replace(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")), F.lit("\u0130"), F.lit("i"))
+    return F.array_join(F.transform(F.regexp_extract_all(plain, F.lit("(?s)."), F.lit(0)), F.lower), "")
 
 
 def name_variants(sites: DataFrame) -> DataFrame:

@@ -20,15 +20,8 @@ POINTER = "_current"
 
 
 def _write_ordered(df: DataFrame, path: str, order: list | None) -> None:
-    """Write a result; an ordered result goes to one file in its order.
-
-    Profile results hold one row per name (or name and hour), so one writer
-    task is enough for them.
-    """
-    if order:
-        df.coalesce(1).sortWithinPartitions(*order).write.parquet(path)
-    else:
-        df.write.parquet(path)
+    """Write a result; the part files of an ordered result follow one another in its order."""
+    (df.orderBy(*order) if order else df).write.parquet(path)
 
 
 def publish_report(spark: SparkSession, root: str, results: dict[str, tuple[DataFrame, list | None]]) -> DataFrame:

@@ -48,12 +48,12 @@ def shared_dir(spark: SparkSession) -> str:
     to other executors.
     """
     context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="siteprofile-ckpt-"))
-    return context.getCheckpointDir().rstrip("/")
+    return (folder or context.getCheckpointDir().removeprefix("file:")).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -3,6 +3,7 @@
 import json
 import math
 
+import pandas as pd
 import pyarrow.parquet as pq
 
 ARRAYS = ["time", "temperature_2m", "wind_speed_10m", "shortwave_radiation"]
@@ -133,3 +134,15 @@ def sequential_load(folder):
             keys.add((site, ts))
             appended.append((*site, ts, num(arrs[1][i]), num(arrs[2][i]), num(arrs[3][i]), r["seq"]))
     return new_sites, appended, stopped
+
+
+def named_readings(sites, readings):
+    """Readings of known sites as a pandas table, with the site's name and the hour of day."""
+    rows = readings.merge(sites[["id", "name"]].rename(columns={"id": "location_id"}), on="location_id")
+    rows["hour"] = pd.to_numeric(rows["timestamp_utc"].str[11:13], errors="coerce").fillna(0).astype(int)
+    return rows
+
+
+def means(rows, keys, value):
+    found = rows[rows[value].notna()].groupby(keys, dropna=False)[value].mean().reset_index()
+    return list(found.itertuples(index=False, name=None))

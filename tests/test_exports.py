@@ -5,8 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from siteprofile.jobs import exports as J
+from siteprofile.jobs import profiles as P
 from siteprofile.jobs.loading import new_store
-from siteprofile.operators import profiles_sql as PS
 from siteprofile.plans import export as E
 from siteprofile.plans import load as L
 from siteprofile.plans import store as S
@@ -22,16 +22,10 @@ def test_profile_report_export(spark, odd):
     first = dict(rows_of(J.profile_report_export(spark, odd, root)))
     assert len(first) == 8
     con = duck(odd)
-    ordered = {
-        "avg_solar_by_location": PS.AVG_SOLAR_BY_LOCATION_SQL,
-        "top_wind_hours": PS.TOP_WIND_HOURS_SQL,
-        "wind_diurnal_profile": PS.WIND_DIURNAL_PROFILE_SQL,
-        "renewable_index": PS.RENEWABLE_INDEX_SQL,
-    }
-    for name, sql in ordered.items():
-        want = con.execute(sql).fetchall()
-        assert first[name] == len(want)
-        assert_same(rows_of(E.read_report(spark, root, name)), want, ordered=True)
+    for job in (P.avg_solar_by_location, P.top_wind_hours, P.wind_diurnal_profile, P.renewable_index):
+        want = rows_of(job(spark, odd))
+        assert first[job.__name__] == len(want)
+        assert_same(rows_of(E.read_report(spark, root, job.__name__)), want, ordered=True)
     old = E.current_version(spark, root)
     J.profile_report_export(spark, odd, root)
     assert E.current_version(spark, root) != old

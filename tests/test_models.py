@@ -110,7 +110,7 @@ def test_block_scorer_matches_brute_force_with_ties():
     got = M._top_similar(5, chunk_rows=7)(frame, frame)
     want = []
     for i, a in enumerate(unit):
-        sims = sorted((-(float(a @ b)), 100 + j) for j, b in enumerate(unit) if j != i)[:5]
+        sims = sorted((-round(float(a @ b), 12), 100 + j) for j, b in enumerate(unit) if j != i)[:5]
         want += [(100 + i, r, o, -s) for r, (s, o) in enumerate(sims, start=1)]
     got_rows = [(int(a), int(b), int(c), round(d, 9)) for a, b, c, d in got.itertuples(index=False)]
     assert got_rows == [(a, b, c, round(d, 9)) for a, b, c, d in want]

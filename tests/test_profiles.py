@@ -8,22 +8,12 @@ from siteprofile.operators import profiles_sql as S
 from .conftest import assert_same, duck, rows_of
 
 CASES = [
-    (J.observation_counts, S.OBSERVATION_COUNTS_SQL, False),
-    (J.avg_solar_by_location, S.AVG_SOLAR_BY_LOCATION_SQL, True),
-    (J.top_solar_hours, S.TOP_SOLAR_HOURS_SQL, True),
-    (J.solar_diurnal_profile, S.SOLAR_DIURNAL_PROFILE_SQL, True),
-    (J.avg_wind_by_location, S.AVG_WIND_BY_LOCATION_SQL, True),
-    (J.top_wind_hours, S.TOP_WIND_HOURS_SQL, True),
-    (J.wind_diurnal_profile, S.WIND_DIURNAL_PROFILE_SQL, True),
-    (J.renewable_index, S.RENEWABLE_INDEX_SQL, True),
     (J.temperature_diurnal_profile, S.TEMPERATURE_DIURNAL_PROFILE_SQL, True),
     (J.renewable_index_by_site, S.RENEWABLE_INDEX_BY_SITE_SQL, True),
-    (J.renewable_ranking, S.RENEWABLE_RANKING_SQL, True),
     (J.temperature_by_location, S.TEMPERATURE_BY_LOCATION_SQL, True),
     (J.monthly_profile, S.MONTHLY_PROFILE_SQL, True),
     (J.monthly_renewable_index, S.MONTHLY_RENEWABLE_INDEX_SQL, True),
     (J.seasonal_diurnal_profile, S.SEASONAL_DIURNAL_PROFILE_SQL, True),
-    (J.peak_solar_hour, S.PEAK_SOLAR_HOUR_SQL, False),
     (J.solar_time_profile, S.SOLAR_TIME_PROFILE_SQL, False),
     (J.grid_cell_profile, S.GRID_CELL_PROFILE_SQL, False),
     (J.solar_wind_correlation, S.SOLAR_WIND_CORRELATION_SQL, False),

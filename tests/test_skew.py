@@ -11,6 +11,7 @@ from siteprofile.operators import profiles_sql as PS
 from siteprofile.operators import sampling as SA
 from siteprofile.operators import series as SE
 
+from .brute import means, named_readings
 from .conftest import assert_same, rows_of
 
 
@@ -39,10 +40,13 @@ def test_profiles_exact_under_skew(spark):
     con = duckdb.connect()
     con.register("locations", locations.toPandas())
     con.register("weather_hourly", weather.toPandas())
-    assert_same(rows_of(P.renewable_index(locations, weather)), con.execute(PS.RENEWABLE_INDEX_SQL).fetchall(), ordered=True)
-    assert_same(rows_of(P.diurnal_profile(locations, weather, P.WIND, "w")), con.execute(PS.WIND_DIURNAL_PROFILE_SQL).fetchall(), ordered=True)
+    rows = named_readings(locations.toPandas(), weather.toPandas())
+    both = rows.dropna(subset=["solar_rad_wm2", "wind_speed_ms"]).groupby("name")[["solar_rad_wm2", "wind_speed_ms"]].mean()
+    assert_same(rows_of(P.renewable_index(locations, weather)), [(n, s, w, s + 100 * w) for n, s, w in both.itertuples()])
+    assert_same(rows_of(P.diurnal_profile(locations, weather, P.WIND, "w")), means(rows, ["name", "hour"], P.WIND))
     assert_same(rows_of(P.wind_speed_percentiles(locations, weather)), con.execute(PS.WIND_SPEED_PERCENTILES_SQL).fetchall())
-    assert_same(rows_of(P.top_hours(locations, weather, P.WIND, 10)), con.execute(PS.TOP_WIND_HOURS_SQL).fetchall(), ordered=True)
+    top = rows[rows[P.WIND].notna()].sort_values([P.WIND, "name", "timestamp_utc"], ascending=[False, True, True]).head(10)
+    assert_same(rows_of(P.top_hours(locations, weather, P.WIND, 10)), list(top[["name", "timestamp_utc", P.WIND]].itertuples(index=False, name=None)), ordered=True)
 
 
 def test_per_site_limits_under_skew(spark):
