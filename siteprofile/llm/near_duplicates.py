@@ -6,11 +6,12 @@ of ``POWER``; two sets agree in a register about as often as their similarity
 says, and the register of a union is the larger of two. Runs of registers (bands)
 are hashed to buckets, and sets that share a bucket are candidates.
 
-A bucket may hold a third of all sets, so its pairs are never listed. In each
-round a bucket compares some pivots with those members that are not yet known to
-be connected with them, and then drops the pivots. It is done when its members
-are one component. Nothing is skipped: every pair of a bucket is compared or
-already connected.
+A bucket may hold a third of all sets, so its pairs are never listed. First every
+set is compared with the most central one of each of its buckets, which connects
+most of a group at once. Sets that share a bucket and are still not connected are
+then compared in tiles: a task holds two blocks of sets, works out which are
+similar, and returns one link for any two components. Every pair of a bucket is
+compared or already connected.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ from siteprofile.llm.components import components
 BANDS, ROWS = 40, 6
 REGISTERS = BANDS * ROWS
 RATE, POWER, LARGEST = 20.0, 1.001, (1 << 16) - 1
-#: Pairs whose estimate lies this far below the threshold (over 7 standard errors) are not compared in full.
-MARGIN = 0.2
+#: Pairs whose estimate lies this far below the threshold (over 5 standard errors) are not compared in full.
+MARGIN = 0.15
+#: Sets and bytes of shingles in a block, on average at most.
+TILE, TILE_BYTES = 1024, 32 << 20
 #: Sets to look up by broadcast at most (16 MB); beyond it Spark joins them by shuffle.
 MOST_BROADCAST = 1_000_000
 
@@ -100,10 +103,10 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
     """
     u = n_a / (n_a + n_b)
     v = 1 - u
-    same, more = (a == b).sum(1), (a > b).sum(1)
-    half = ((u**2 + v**2) * same + more * v**2 + (a.shape[1] - same - more) * u**2) / 2
+    same, more, n = (a == b).sum(1), (a > b).sum(1), b.shape[1]
+    half = ((u**2 + v**2) * same + more * v**2 + (n - same - more) * u**2) / 2
     product = u * v
-    return (half - np.sqrt(np.maximum(half**2 - product**2 * a.shape[1] * same, 0))) / (product * a.shape[1])
+    return (half - np.sqrt(np.maximum(half**2 - product**2 * n * same, 0))) / (product * n)
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
@@ -172,7 +175,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def connect_sets(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
-    """``set_id, root`` for the sets that are linked, directly or through others, with a set of smaller id."""
+    """``node, root`` for the sets that are linked, directly or through others, with a set of smaller id."""
     rows = sketches.where("n_shingles > 0").select("set_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"), F.count(F.lit(1)).alias("mates")).where("lo < hi")
     members = stored(rows.join(shared.select("bucket", "mates"), "bucket").distinct(), "bucket-members")
@@ -181,39 +184,105 @@ def connect_sets(docs: DataFrame, sketches: DataFrame, width: int, percent: int)
     members = members.drop("mates").join(ties, "set_id")
     chosen = sketches.join(ties, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
     sets = stored(full_sets(docs, stored(chosen, "candidate-texts"), width), "candidate-sets")
-    roots, tested = None, None
-    for step in count():
-        known = members.withColumn("root", F.col("set_id")) if roots is None else _rooted(members, roots)
-        known = stored(known, "rooted-members")
-        groups = known.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
-        main = groups.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-        open_rows = stored(known.join(main, "bucket"), "open-buckets")
-        if open_rows.isEmpty():
-            break
-        outside = open_rows if step == 0 else open_rows.where("root <> main")
-        slot = F.pmod(F.xxhash64("set_id", F.lit(step)), F.lit(4**step)).alias("slot")
-        pivots = stored(
-            outside.groupBy("bucket", slot).agg(F.max(F.struct("ties", "set_id", "root", "n_shingles")).alias("pivot")).select("bucket", "pivot"), "pivots"
-        )
-        alike = F.least("n_shingles", "pivot.n_shingles") * 100 >= F.greatest("n_shingles", "pivot.n_shingles") * percent
-        pairs = (
-            open_rows.join(pivots, "bucket")
-            .where((F.col("root") != F.col("pivot.root")) & alike)
-            .select(F.least("set_id", "pivot.set_id").alias("a"), F.greatest("set_id", "pivot.set_id").alias("b"))
-            .distinct()
-        )
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidate-pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        links = stored(similar_pairs(pairs, sets, percent), "links")
-        if not links.isEmpty():
-            edges = links if roots is None else links.union(roots.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
-            roots = components(edges).withColumnRenamed("node", "set_id")
-        members = open_rows.select("bucket", "set_id", "n_shingles", "ties").join(pivots.select("bucket", "pivot.set_id"), ["bucket", "set_id"], "left_anti")
-    return roots if roots is not None else sketches.select("set_id", F.col("set_id").alias("root")).limit(0)
+    central = members.groupBy("bucket").agg(F.max(F.struct("ties", "set_id", "n_shingles")).alias("center"))
+    alike = F.least("n_shingles", "center.n_shingles") * 100 >= F.greatest("n_shingles", "center.n_shingles") * percent
+    pairs = (
+        members.join(central, "bucket")
+        .where((F.col("set_id") != F.col("center.set_id")) & alike)
+        .select(F.least("set_id", "center.set_id").alias("a"), F.greatest("set_id", "center.set_id").alias("b"))
+        .distinct()
+    )
+    links = stored(similar_pairs(pairs, sets, percent), "links")
+    roots = components(links)
+    rooted = stored(_rooted(members, roots), "rooted-members")
+    unsettled = rooted.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min("set_id").alias("first")).where("lo < hi")
+    unsettled = stored(rooted.join(unsettled.select("bucket", "first"), "bucket").select("set_id", "root", "first").distinct(), "unsettled-sets")
+    more = stored(compare_tiles(unsettled, sets, percent), "more-links")
+    return roots if more.isEmpty() else components(links.union(more))
+
+
+def compare_tiles(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between sets of different ``root`` that can be reached from each other through shared buckets.
+
+    ``unsettled`` has ``set_id, root, first``, the last being a set of the same bucket. Sets that hang together in
+    this way are dealt to blocks, and every two blocks make a tile.
+    """
+    groups = components(unsettled.select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct())
+    own = _rooted(unsettled.select("set_id", F.col("root").alias("part")).distinct(), groups).join(sets, "set_id")
+    size = own.groupBy("root").agg(F.greatest(F.count(F.lit(1)) / TILE, F.sum(F.length("shingles")) / TILE_BYTES).alias("blocks"))
+    own = own.join(size.withColumn("blocks", F.ceil("blocks").cast("int")), "root")
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("block")
+    tiles = own.select("root", "set_id", "part", "registers", "shingles", block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
+        "root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "set_id", "part", "registers", "shingles"
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile, rows = None, []
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 1024):
+                for row in zip(*(c.to_pylist() for c in batch.slice(lo, 1024).columns)):
+                    if row[:3] != tile:
+                        if len(rows) > 1:
+                            yield tile_links(rows, percent)
+                        tile, rows = row[:3], []
+                    rows.append(row[3:])
+        if len(rows) > 1:
+            yield tile_links(rows, percent)
+
+    keys = ["root", "i", "j"]
+    return tiles.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
+
+
+def tile_links(rows: list[tuple], percent: int) -> pa.RecordBatch:
+    """One link for any two components with similar sets in a tile; ``rows`` hold block, set, component, registers and shingles."""
+    blocks, ids, parts = (np.array([r[k] for r in rows]) for k in range(3))
+    left = np.flatnonzero(blocks == blocks.min())
+    right = np.flatnonzero(blocks == blocks.max())
+    sketches = np.frombuffer(b"".join(r[3] for r in rows), np.uint16).reshape(-1, REGISTERS)
+    sets = [np.frombuffer(r[4], np.uint64) for r in rows]
+    sizes = np.array([len(s) for s in sets])
+    near = np.zeros((len(left), len(right)), bool)
+    for k, i in enumerate(left):
+        other = np.flatnonzero((parts[right] != parts[i]) & (np.minimum(sizes[right], sizes[i]) * 100 >= np.maximum(sizes[right], sizes[i]) * percent))
+        if len(other):
+            to = right[other]
+            near[k, other] = estimated_similarity(sketches[i], sketches[to], np.full(len(to), sizes[i]), sizes[to]) >= percent / 100 - MARGIN
+    left, right, near = left[near.any(1)], right[near.any(0)], near[near.any(1)][:, near.any(0)]
+    if len(left):
+        common = common_members([sets[i] for i in left], [sets[i] for i in right])
+        near &= 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+    i, j = np.nonzero(near)
+    a, b = left[i], right[j]
+    _, one = np.unique(np.stack([np.minimum(parts[a], parts[b]), np.maximum(parts[a], parts[b])]), axis=1, return_index=True)
+    return pa.RecordBatch.from_arrays([pa.array(ids[a[one]], pa.int64()), pa.array(ids[b[one]], pa.int64())], ["a", "b"])
+
+
+def common_members(left: list[np.ndarray], right: list[np.ndarray], width: int = 8192) -> np.ndarray:
+    """Sizes of the intersections of all sets of two lists, as products of 0/1 matrices ``width`` members wide."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)), np.float32)
+
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        members, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.minimum(np.searchsorted(shared, members), max(0, len(shared) - 1))
+        known = shared[at] == members if len(shared) else np.zeros(len(members), bool)
+        order = np.argsort(at[known], kind="stable")
+        return at[known][order], owner[known][order]
+
+    sides = [(*places(side), len(side)) for side in (left, right)]
+    for lo in range(0, len(shared), width):
+        matrices = []
+        for at, owner, n in sides:
+            a, b = np.searchsorted(at, [lo, lo + width])
+            matrix = np.zeros((n, width), np.float32)
+            matrix[owner[a:b], at[a:b] - lo] = 1
+            matrices.append(matrix)
+        out += matrices[0] @ matrices[1].T
+    return out.astype(np.int64)
 
 
 def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    return rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
 
 
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
