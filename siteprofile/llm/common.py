@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteprofile.session import fresh_dir
 
-#: A chunk's numpy work arrays take about 60 times its bytes, so this keeps a task's memory near 250 MB.
-CHUNK_BYTES = 4 << 20
+#: A chunk's numpy work arrays take about 60 times its bytes, so this keeps a task's memory near 120 MB.
+CHUNK_BYTES = 2 << 20
 #: An odd multiplier, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
