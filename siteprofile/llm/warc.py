@@ -213,7 +213,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
 
     ids = pa.int32() if id_type == "int" else pa.int64()
     schema = pa.schema([("page_id", ids), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", ids)])
-    return ranges.repartition(F.col("path"), F.col("lo")).mapInArrow(run, RECORD.format(id=id_type))
+    # Rows that name ranges are tiny. With a stated number of partitions Spark does not merge them into a few tasks.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(run, RECORD.format(id=id_type))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
