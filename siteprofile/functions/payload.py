@@ -3,9 +3,9 @@
 A body is JSON text: an object with ``timezone`` and ``hourly``, where
 ``hourly`` holds four parallel arrays. Complete bodies are read by one typed
 parse. A body where something is absent, null or of the wrong type is read
-again as a map of top-level raw values and ``hourly`` as a map of element
-texts, which tells an absent key from a JSON ``null``, keeps ``NaN`` (emitted
-as a bare token) apart from text, and finds elements of the wrong type.
+again as a map of top-level raw values and ``hourly`` as a map of typed
+elements, which tells an absent key from a JSON ``null`` and finds elements of
+the wrong type, such as a number in quotes.
 """
 
 from __future__ import annotations
@@ -20,10 +20,8 @@ TIME_KEY = "time"
 MEASURE_KEYS = ["temperature_2m", "wind_speed_10m", "shortwave_radiation"]
 ARRAY_KEYS = [TIME_KEY, *MEASURE_KEYS]
 
-# Non-finite numbers as they appear after the top-level parse re-serializes them.
-_NAN_TEXT = '"NaN"'
-_POS_INF_TEXTS = ['"Infinity"', '"+Infinity"']
-_NEG_INF_TEXT = '"-Infinity"'
+# Numbers that JSON has no form for; a reader cannot tell them from the same words in quotes.
+_NON_FINITE = ["NaN", "Infinity", "+Infinity", "-Infinity"]
 
 
 def _doc_struct(is_obj, tz_present, tz, hourly_present, hourly_ok, present: dict, arrays: dict, bad) -> Column:
@@ -52,16 +50,14 @@ def _fast_doc(j: Column) -> Column:
 def _slow_doc(body: Column) -> Column:
     """The exact reading of a body, from raw texts; used only for bodies the typed
     parse cannot settle (something absent, null or of the wrong type)."""
-    specials = F.array(*[F.lit(t) for t in [_NAN_TEXT, *_POS_INF_TEXTS, _NEG_INF_TEXT]])
 
     def with_hourly(m: Column, h: Column) -> Column:
         present = {k: F.coalesce(F.map_contains_key(h, k), F.lit(False)) for k in ARRAY_KEYS}
-        arrays = {TIME_KEY: h[TIME_KEY]}
-        bad = F.lit(False)
+        arrays = {k: F.transform(h[k], lambda x: x.cast("string")) for k in ARRAY_KEYS}
+        bad = F.coalesce(F.exists(h[TIME_KEY], lambda x: ~_is_text(x)), F.lit(False))
         for k in MEASURE_KEYS:
-            arrays[k] = F.transform(h[k], element_number)
-            texts = F.coalesce(h[k], F.array().cast("array<string>"))
-            bad = bad | F.exists(texts, lambda x: x.isNotNull() & ~F.array_contains(specials, x) & x.try_cast("double").isNull())
+            arrays[k] = F.transform(arrays[k], element_number)
+            bad = bad | F.coalesce(F.exists(h[k], lambda x: ~_is_number(x)), F.lit(False))
         return _doc_struct(
             m.isNotNull(),
             F.coalesce(F.map_contains_key(m, "timezone"), F.lit(False)),
@@ -80,6 +76,15 @@ def _slow_doc(body: Column) -> Column:
     return F.transform(top, with_top)[0]
 
 
+def _is_text(element: Column) -> Column:
+    return F.schema_of_variant(element).isin("VOID", "STRING")
+
+
+def _is_number(element: Column) -> Column:
+    kind = F.schema_of_variant(element)
+    return kind.isin("VOID", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL") | element.cast("string").isin(*_NON_FINITE)
+
+
 def _sole_item(items: Column) -> Column:
     return F.when(F.size(items) == 1, items[0])
 
@@ -94,6 +99,8 @@ def _doc_of(j: Column, body: Column) -> Column:
     clean = j["timezone"].isNotNull()
     for k in ARRAY_KEYS:
         clean = clean & h[k].isNotNull()
+    # The typed parse turns a bare number or object into text, but never into one that starts like a date.
+    clean = clean & F.forall(h[TIME_KEY], lambda t: t.isNull() | t.rlike("^[0-9]{4}-[0-9]{2}-"))
     return F.when(F.coalesce(clean, F.lit(False)), _fast_doc(j)).otherwise(_slow_doc(body))
 
 
@@ -173,17 +180,12 @@ def usable_length() -> Column:
 
 
 def element_number(text: Column) -> Column:
-    """A measure element text as a double: NaN becomes null, infinities stay infinite."""
-    return (
-        F.when(text.isNull() | (text == _NAN_TEXT), F.lit(None).cast("double"))
-        .when(text.isin(*_POS_INF_TEXTS), F.lit(float("inf")))
-        .when(text == _NEG_INF_TEXT, F.lit(float("-inf")))
-        .otherwise(F.nanvl(text.try_cast("double"), F.lit(None).cast("double")))
-    )
+    """A measure element's text as a double: NaN becomes null, infinities stay infinite."""
+    return _no_nan(text.try_cast("double"))
 
 
-def bad_measure_element() -> Column:
-    """Some measure array holds a non-null element that is not a number."""
+def bad_element() -> Column:
+    """A non-null time element is not a string, or a non-null measure element is not a number."""
     return _d("bad_element")
 
 
@@ -202,7 +204,7 @@ def broken_reason(status: str = "status") -> Column:
         .when(~is_object(), F.lit("malformed"))
         .when(hourly_null(), F.lit("hourly_null"))
         .when(any_array_null(), F.lit("array_null"))
-        .when(bad_measure_element(), F.lit("bad_element"))
+        .when(bad_element(), F.lit("bad_element"))
         .when(timezone_present_null(), F.lit("timezone_null"))
     )
 

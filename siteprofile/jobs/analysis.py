@@ -96,7 +96,7 @@ def archive_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_fetch(spark: SparkSession, folder: str, url: str = AR.ARCHIVE_URL) -> DataFrame:
-    return AR.archive_fetch(AR.archive_requests(read_sites(spark, folder)), url=url)
+    return AR.archive_fetch(read_sites(spark, folder), url=url)
 
 
 def solar_clearness_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,10 +25,8 @@ def payload_decode(spark: SparkSession, folder: str) -> DataFrame:
 def responses_validate(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Broken responses with their first reason; the responses themselves are
     written, with the reason, to a quarantine folder."""
-    responses = read_responses(spark, folder)
     path = quarantine or fresh_dir(spark, "quarantine")
-    flagged = D.responses_validate(responses)
-    D.quarantine_rows(responses, flagged).write.parquet(path)
+    D.quarantine_rows(read_responses(spark, folder)).write.parquet(path)
     return spark.read.parquet(path).select("seq", "run_id", "reason")
 
 

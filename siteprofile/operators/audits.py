@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteprofile.functions import payload as B
-from siteprofile.operators.decode import hourly_flatten
 from siteprofile.operators.sites import SITE_KEY
 from siteprofile.schemas import MEASURES, RESPONSES
 
@@ -84,11 +83,12 @@ def timezone_drift_audit(locations: DataFrame, responses: DataFrame) -> DataFram
 
 def revised_readings(responses: DataFrame) -> DataFrame:
     """Site hours delivered more than once with differing values."""
-    flat = hourly_flatten(responses).where(F.col("timestamp_utc").isNotNull())
-    sites = _distinct_responses(responses).select("seq", *SITE_KEY)
-    tagged = flat.join(sites, "seq")
+    hours = [*SITE_KEY, "timestamp_utc"]
+    rows = B.hourly_rows(B.parsed(responses.select("seq", *SITE_KEY, "status", "body"))).where(F.col("timestamp_utc").isNotNull())
+    # One shuffle by site and hour serves both dropping the copies and comparing the versions.
+    deliveries = rows.select(*hours, "seq", "pos", *MEASURES).repartition(*hours).distinct()
     versions = F.struct(*MEASURES)
-    grouped = tagged.groupBy(*SITE_KEY, "timestamp_utc").agg(
+    grouped = deliveries.groupBy(*hours).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct(versions).alias("versions"),
         F.min("seq").alias("first_seq"),

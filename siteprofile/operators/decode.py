@@ -49,11 +49,10 @@ def hourly_flatten(responses: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def quarantine_rows(responses: DataFrame, flagged: DataFrame) -> DataFrame:
-    """The flagged responses as stored, each seq once, with their reason.
+def quarantine_rows(responses: DataFrame) -> DataFrame:
+    """The responses that a load must treat as broken, as stored, each seq once, with their reason.
 
-    Only flagged seqs are joined back to the bodies; copies of a response are
-    identical, so one row per seq is kept by a keys-only aggregate.
+    Every row goes through the parse whole, so only flagged rows are shuffled, to drop copies.
     """
-    reasons = flagged.select("seq", "reason")
-    return responses.join(reasons, "seq").distinct()
+    flagged = B.parsed(responses).select(*responses.columns, B.broken_reason().alias("reason"))
+    return flagged.where(F.col("reason").isNotNull()).distinct()

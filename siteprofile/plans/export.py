@@ -65,10 +65,11 @@ def readings_by_month(locations: DataFrame, weather: DataFrame) -> DataFrame:
 def write_partitioned(rows: DataFrame, path: str) -> None:
     """Write rows under one folder per ``year_month``, replacing only the months present.
 
-    Each task sorts its rows by month, so it writes one file per month it holds.
+    Rows are dealt to tasks by month. Adaptive execution splits large months and
+    joins small ones by their measured size, so files come out evenly large.
     """
     (
-        rows.sortWithinPartitions("year_month")
+        rows.hint("rebalance", F.col("year_month"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year_month")
@@ -78,4 +79,3 @@ def write_partitioned(rows: DataFrame, path: str) -> None:
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).parquet(path)
-

@@ -60,9 +60,9 @@ MEASURES = ["temperature_c", "wind_speed_ms", "solar_rad_wm2"]
 ARCHIVE_VARIABLES = ["temperature_2m", "wind_speed_10m", "shortwave_radiation"]
 
 # Parsed shape of an archive body: top-level values as raw JSON text, and the
-# hourly object as arrays of element texts (so absent, null and NaN stay distinct).
+# hourly object as arrays of typed elements (so absent and null, text and number stay distinct).
 BODY_TOP = "map<string,string>"
-BODY_HOURLY = "map<string,array<string>>"
+BODY_HOURLY = "map<string,array<variant>>"
 BODY_TYPED = (
     "struct<timezone:string,hourly:struct<time:array<string>,temperature_2m:array<double>,"
     "wind_speed_10m:array<double>,shortwave_radiation:array<double>>>"

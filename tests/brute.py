@@ -40,6 +40,8 @@ def reason(r):
     h = d.get("hourly", {})
     if any(k in h and h[k] is None for k in ARRAYS):
         return "array_null"
+    if any(x is not None and not isinstance(x, str) for x in h.get("time") or []):
+        return "bad_element"
     for k in ARRAYS[1:]:
         for x in h.get(k) or []:
             if x is not None and (isinstance(x, bool) or not isinstance(x, (int, float))):

@@ -27,6 +27,29 @@ def test_only_one_whole_json_object_is_a_body(spark, body):
     assert D.payload_decode(rows).count() == 0
 
 
+@pytest.mark.parametrize(
+    "array, element, reason",
+    [
+        ("time", "20240101", "bad_element"),
+        ("time", "true", "bad_element"),
+        ("time", '{"a": 1}', "bad_element"),
+        ("time", '"20240101"', None),
+        ("time", "null", None),
+        ("temperature_2m", '"12.3"', "bad_element"),
+        ("temperature_2m", "false", "bad_element"),
+        ("shortwave_radiation", "[1]", "bad_element"),
+        ("temperature_2m", "NaN", None),
+        ("temperature_2m", "-1.5e3", None),
+        ("temperature_2m", "null", None),
+    ],
+)
+def test_elements_of_the_wrong_type(spark, array, element, reason):
+    body = json.dumps({"timezone": "UTC", "hourly": HOURS | {array: ["?"]}}).replace('"?"', element)
+    rows = responses(spark, [(1, "A", 1.0, 2.0, GOOD)]).withColumn("body", F.lit(body))
+    assert [r["reason"] for r in D.responses_validate(rows).collect()] == [reason] * (reason is not None)
+    assert D.hourly_flatten(rows).count() == 1
+
+
 def test_first_delivery_with_large_sequence_numbers(spark):
     store = fresh_dir(spark, "large-seq")
     S.create_tables(spark, store)

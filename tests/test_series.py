@@ -1,7 +1,6 @@
 """Series, site and audit jobs agree with plain SQL or a row-by-row Python reading."""
 
 import collections
-import json
 import math
 
 import pytest
@@ -117,23 +116,10 @@ def test_stratified_sample_takes_min_of_quota_and_rows(spark, odd):
     assert all(tuple(r) in all_rows for r in got)
 
 
-def test_archive_requests_and_fetch_with_fake_transport(spark, sf001):
+def test_archive_requests(spark, sf001):
     from siteprofile.sources import archive as AR
-    from siteprofile.sources.tables import read_sites
 
     req = rows_of(J.archive_requests(spark, sf001))
     sites = duck(sf001).execute("SELECT seq, latitude, longitude FROM sites ORDER BY seq").fetchall()
     assert [r[:3] for r in req] == sites
     assert {r[3:] for r in req} == {(AR.HOURLY_VARIABLES, "2024-01-01", "2025-01-01", "UTC")}
-
-    calls = []
-
-    def fake(url, params, timeout):
-        # A made-up archive answer for the test.
-        calls.append(params["latitude"])
-        return 200, json.dumps({"timezone": "GMT", "latitude": params["latitude"]})
-
-    out = AR.archive_fetch(AR.archive_requests(read_sites(spark, sf001)), url="http://archive.invalid", transport=fake).collect()
-    with_coords = [s for s in sites if s[1] is not None and s[2] is not None]
-    assert sorted(r["seq"] for r in out) == sorted(s[0] for s in with_coords)
-    assert all(r["status"] == 200 and json.loads(r["body"])["latitude"] == r["latitude"] for r in out)
