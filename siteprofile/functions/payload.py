@@ -213,22 +213,26 @@ def _no_nan(x: Column) -> Column:
     return F.nanvl(x, F.lit(None).cast("double"))
 
 
-def hourly_rows(df: DataFrame, outer: bool = False) -> DataFrame:
+def hourly_rows(df: DataFrame, first_only: bool = False) -> DataFrame:
     """One row per position of the four arrays, cut to the shortest (absent = empty).
 
     Only usable bodies yield rows: status 200, a JSON object, and no null
-    ``hourly`` or array. The body and its parsed form are dropped. Adds ``pos`` (0-based), ``timestamp_utc`` (time element as is, null kept)
-    and the three measures as doubles with NaN turned into null. With
-    ``outer`` a body that yields no rows keeps one row with null ``pos``.
+    ``hourly`` or array. The body and its parsed form are dropped. Adds ``pos``
+    (0-based), ``timestamp_utc`` (time element as is, null kept) and the three
+    measures as doubles with NaN turned into null. With ``first_only`` a time
+    that a body repeats yields a row at its first position only.
     """
     arrays = {TIME_KEY: F.coalesce(_d(TIME_KEY), F.array().cast("array<string>"))}
     arrays.update({k: F.coalesce(_d(k), F.array().cast("array<double>")) for k in MEASURE_KEYS})
     zipped = F.arrays_zip(*[arrays[k].alias(f"a{i}") for i, k in enumerate(ARRAY_KEYS)])
     usable = (F.col("status") == 200) & is_object() & ~hourly_null() & ~any_array_null()
     cut = F.slice(zipped, 1, F.when(usable, usable_length()).otherwise(F.lit(0)))
-    explode = F.posexplode_outer if outer else F.posexplode
+    if first_only:
+        times = _d(TIME_KEY)
+        firsts = F.transform(cut, lambda e, i: F.when(e["a0"].isNull() | (F.array_position(times, e["a0"]) == i + 1), e))
+        cut = F.when(F.size(F.array_distinct(times)) < F.size(times), firsts).otherwise(cut)
     keep = [c for c in df.columns if c not in ("_doc", "body")]
-    exploded = df.select(*keep, explode(cut).alias("pos", "_e"))
+    exploded = df.select(*keep, F.posexplode(cut).alias("pos", "_e")).where(F.col("_e").isNotNull())
     return exploded.select(
         *keep,
         F.col("pos").cast("int").alias("pos"),

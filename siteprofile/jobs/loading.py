@@ -1,8 +1,8 @@
 """Ingestion jobs: decoding, validation, site checks and the weather load.
 
-Jobs that write copy the stored tables of ``folder`` into a fresh store
-folder under the session's shared folder and load into that copy, so the
-input folder is never modified.
+Jobs that write append to a fresh folder under the session's shared folder and
+read the stored tables of ``folder`` where they lie, so the input folder is
+neither modified nor copied.
 """
 
 from __future__ import annotations
@@ -58,10 +58,10 @@ def hourly_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
     return L.hourly_insert_ignore(read_responses(spark, folder), read_locations(spark, folder), read_weather(spark, folder))
 
 
-def new_store(spark: SparkSession, folder: str) -> str:
-    """A fresh store folder holding copies of the stored tables of ``folder``."""
-    store = fresh_dir(spark, "store")
-    S.copy_tables(spark, folder, store)
+def new_store(spark: SparkSession, folder: str) -> S.Overlay:
+    """A store that starts with the stored tables of ``folder`` and appends elsewhere."""
+    store = S.Overlay(fresh_dir(spark, "store"), folder)
+    S.create_tables(spark, store)
     return store
 
 
@@ -78,7 +78,7 @@ def weather_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Interrupt a load after its sites are appended, then restart it."""
     store = new_store(spark, folder)
     responses = read_responses(spark, folder)
-    L.WeatherLoad(spark, store, responses).run(until="sites")
+    L.WeatherLoad(spark, store, responses).register_sites()
     return L.WeatherLoad(spark, store, responses).run()
 
 
@@ -86,7 +86,7 @@ def site_register(spark: SparkSession, folder: str) -> DataFrame:
     """The site table after the load registers the sites it reaches."""
     store = new_store(spark, folder)
     load = L.WeatherLoad(spark, store, read_responses(spark, folder))
-    load.run(until="sites")
+    load.register_sites()
     new_ids = load.journal("sites").select("id", F.lit(True).alias("is_new"))
     return (
         S.locations(spark, store)

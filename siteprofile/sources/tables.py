@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from siteprofile import schemas
 
 
-def table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
+def table_path(folder: object, name: str) -> str:
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

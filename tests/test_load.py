@@ -50,7 +50,7 @@ def test_resume_after_interruption(spark, folder, expected):
     _, appended, _ = expected
     store = J.new_store(spark, folder)
     responses = read_responses(spark, folder)
-    L.WeatherLoad(spark, store, responses).run(until="sites")
+    L.WeatherLoad(spark, store, responses).register_sites()
     got = rows_of(L.WeatherLoad(spark, store, responses).run())
     assert_same(got, appended)
     assert L.WeatherLoad(spark, store, responses).run().count() == 0
