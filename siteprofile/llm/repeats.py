@@ -9,7 +9,9 @@ Counting pieces by key settles most of them: a key that occurs once has no
 repeats, and equal pieces repeat each other whole. Only different pieces with
 the same key, which are the edges of repeated passages, are compared. They are
 packed into shards; a suffix array of the shard and the common prefixes of
-neighbours in it show which strings occur twice.
+neighbours in it show which strings occur twice. Where a passage stands in very
+many texts, its edge pieces are first cut into parts, and equal parts are
+compared as one.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ LENGTH, ANCHOR = 400, 200
 SHARD_BYTES = 2 << 20
 #: Keys with more different pieces than this are narrowed, so that one key never outgrows a shard.
 MOST_PIECES = 2_000
+#: Strings to a part when pieces are first narrowed; halved until no key is crowded. Parts of one string are equal if their keys are.
+WIDEST_PART = 128
 #: Lists of runs or pieces to look up by broadcast at most; beyond it Spark joins them with the texts by shuffle.
 MOST_BROADCAST_BYTES = 32 << 20
 POSITION_BITS = np.uint64(31)
@@ -93,7 +97,7 @@ def _small(df: DataFrame, size: str) -> DataFrame:
 
 
 def piece_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``key, piece, shift, lead, copies, bytes`` for ``pieces``, each read from one text that holds it."""
+    """``PIECE_SCHEMA`` for ``pieces``, each read from one text that holds it. A whole piece is its own ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +105,7 @@ def piece_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
                 rows = []
                 for text, wanted in zip(*(batch.column(k).slice(lo, 256).to_pylist() for k in (0, 1))):
                     data = text.encode()
-                    rows += [(w["key"], w["piece"], 0, w["lead"], w["copies"], data[w["start"] : w["start"] + w["n"] + LENGTH - 1]) for w in wanted]
+                    rows += [(w["key"], w["piece"], w["piece"], 0, w["lead"], w["copies"], data[w["start"] : w["start"] + w["n"] + LENGTH - 1]) for w in wanted]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES)], PIECE_NAMES)
 
     wanted = pieces.groupBy("text_key").agg(F.collect_list(F.struct("key", "piece", "start", "lead", "n", "copies")).alias("wanted"))
@@ -110,17 +114,21 @@ def piece_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, PIECE_SCHEMA).dropDuplicates(["piece"])
 
 
-PIECE_NAMES = ["key", "piece", "shift", "lead", "copies", "bytes"]
-PIECE_TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
-PIECE_SCHEMA = "key long, piece long, shift int, lead int, copies long, bytes binary"
+PIECE_NAMES = ["key", "part", "piece", "shift", "lead", "copies", "bytes"]
+PIECE_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+PIECE_SCHEMA = "key long, part long, piece long, shift int, lead int, copies long, bytes binary"
 
 
 def narrowed(pieces: DataFrame, width: int) -> DataFrame:
     """Cut pieces by their strings' distance to the anchor, ``width`` distances together.
 
     All strings of such a part share the bytes between the last start and the first end; these are its new key.
+    Equal parts have the same ``part``, and ``shift`` is where in its piece a part begins.
     """
 
+    def digest(data: bytes, salt: int = 0) -> int:
+        return int.from_bytes(hashlib.blake2b(data, digest_size=8, salt=salt.to_bytes(2, "little")).digest(), "little", signed=True)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -129,8 +137,8 @@ def narrowed(pieces: DataFrame, width: int) -> DataFrame:
                 for part in range((lead - n + 1) // width, lead // width + 1):
                     first, last = max(0, lead - (part + 1) * width + 1), min(n - 1, lead - part * width)
                     common = r["bytes"][lead - part * width : lead - (part + 1) * width + 1 + LENGTH]
-                    key = int.from_bytes(hashlib.blake2b(common, digest_size=8, salt=part.to_bytes(2, "little")).digest(), "little", signed=True)
-                    rows.append((key, r["piece"], r["shift"] + first, lead - first, r["copies"], r["bytes"][first : last + LENGTH]))
+                    data = r["bytes"][first : last + LENGTH]
+                    rows.append((digest(common, part), digest(data), r["piece"], r["shift"] + first, lead - first, r["copies"], data))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(PIECE_TYPES)], PIECE_NAMES)
 
     return pieces.mapInArrow(run, PIECE_SCHEMA)
@@ -158,39 +166,49 @@ def _runs(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[0], mask.astype(np.int8), [0]]))).reshape(-1, 2)
 
 
-def compare_pieces(pieces: DataFrame) -> DataFrame:
-    """``piece, lo, hi``: the runs of strings of each piece that occur again."""
-    width = 128
-    while True:
-        pieces = stored(pieces, "pieces-to-compare")
-        crowded = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MOST_PIECES).select("key")
-        if not width or crowded.isEmpty():
-            break
-        parts = stored(narrowed(pieces.join(crowded, "key"), width), "narrowed-pieces")
-        shared = parts.groupBy("key").agg(F.sum("copies").alias("total")).where("total > 1").select("key")
-        pieces = pieces.join(crowded, "key", "left_anti").unionByName(parts.join(shared, "key"))
-        width //= 2
+def compare_parts(parts: DataFrame) -> DataFrame:
+    """``part, lo, hi``: the runs of strings of each of the ``key, part, copies, bytes`` that occur again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
-            found = [(p, s + a, s + b) for (p, s), again in zip(names, repeated_strings(texts, np.array(copies))) for a, b in _runs(again).tolist()]
-            return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32()))], ["piece", "lo", "hi"])
+            found = [(p, a, b) for p, again in zip(names, repeated_strings(texts, np.array(copies))) for a, b in _runs(again).tolist()]
+            return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int32()))], ["part", "lo", "hi"])
 
         names, texts, copies, size, last = [], [], [], 0, None
         for batch in batches:
             for lo in range(0, batch.num_rows, 4096):
-                for key, piece, shift, _, n, data in zip(*(c.to_pylist() for c in batch.slice(lo, 4096).columns)):
+                for key, part, n, data in zip(*(c.to_pylist() for c in batch.slice(lo, 4096).columns)):
                     if key != last and size >= SHARD_BYTES:
                         yield flush()
                         names, texts, copies, size = [], [], [], 0
-                    names.append((piece, shift))
+                    names.append(part)
                     texts.append(data)
                     copies.append(n)
                     size, last = size + len(data), key
         if texts:
             yield flush()
 
-    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(run, "piece long, lo int, hi int")
+    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(run, "part long, lo int, hi int")
+
+
+def compare_pieces(pieces: DataFrame) -> DataFrame:
+    """``piece, lo, hi``: the runs of strings of each piece that occur again."""
+    pieces, width = stored(pieces, "pieces-to-compare"), WIDEST_PART
+    while width:
+        crowded = pieces.groupBy("key").agg(F.countDistinct("part").alias("n")).where(F.col("n") > MOST_PIECES).select("key")
+        if crowded.isEmpty():
+            break
+        # Few keys can be crowded; a broadcast keeps the rows of each spread over the tasks.
+        crowded = F.broadcast(stored(crowded, "crowded-keys"))
+        parts = stored(narrowed(pieces.join(crowded, "key"), width), "narrowed-pieces")
+        shared = _small(parts.groupBy("key").agg(F.sum("copies").alias("total")).where("total > 1").select("key"), "16")
+        pieces = stored(pieces.join(crowded, "key", "left_anti").unionByName(parts.join(shared, "key")), "pieces-to-compare")
+        width //= 2
+    if width == WIDEST_PART:
+        return compare_parts(pieces.select("key", "part", "copies", "bytes")).withColumnRenamed("part", "piece")
+    merged = pieces.groupBy("key", "part").agg(F.sum("copies").alias("copies"), F.first("bytes").alias("bytes"))
+    found = _small(stored(compare_parts(merged), "repeated-parts"), "24")
+    return pieces.select("part", "piece", "shift").join(found, "part").select("piece", (F.col("shift") + F.col("lo")).alias("lo"), (F.col("shift") + F.col("hi")).alias("hi"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:

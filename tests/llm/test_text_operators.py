@@ -85,6 +85,23 @@ def test_repeated_passages_match_brute_force(docs, empty, monkeypatch, most_piec
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_passage_in_many_texts_is_compared_in_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MOST_PIECES", 5)
+    compare, rows_per_key = repeats.compare_parts, []
+
+    def watched(parts):
+        rows_per_key.append(parts.groupBy("key").count().agg(F.max("count")).first()[0])
+        return compare(parts)
+
+    monkeypatch.setattr(repeats, "compare_parts", watched)
+    passage = prose(1, 150)
+    # The letters around the passage are made up so that no two texts share a longer string.
+    rows = [(i, f"{prose(100 + i, 90)}{chr(65 + i)}{passage}{chr(65 + i)}{prose(200 + i, 90)}") for i in range(40)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), with_kept=True).collect()
+    assert {r["doc_id"]: bytes(r["kept"]).decode() for r in got} == {i: t.replace(passage, "") for i, t in rows}
+    assert max(rows_per_key) <= 5
+
+
 def test_near_duplicates_match_brute_force(docs, empty):
     def pairs(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
