@@ -9,20 +9,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from siteprofile.llm.common import read
 
-#: Sentences of common notices and texts, by identifier.
+#: Sentences of common notices and texts, by identifier. Those that texts are cut within get an identifier for each part.
 SENTENCES = {
     "mit-name": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License"],
     "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"],
     "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"],
     "apache2-name": ["Licensed under the Apache License, Version 2.0", "Licensed under the Apache License, Version 2.0 (the \"License\")"],
     "apache2-use": ["you may not use this file except in compliance with the License"],
-    "apache2-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
+    "apache2-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0"],
     "gpl3-name": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3"],
     "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
     "gpl-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"],
@@ -36,10 +37,10 @@ SENTENCES = {
     "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work", "Released under CC0 1.0"],
     "mpl2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
-}
+}
 
 #: Licence and the sentences that must come in this order, others between them allowed. Of rules for one licence family the longest counts.
-RULES = [
+NOTICES = [
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("Apache-2.0", ["apache2-name"]),
@@ -57,7 +58,8 @@ RULES = [
     ("Unlicense", ["unlicense"]),
 ]
 
-SENTENCE_END = re.compile(r"(?<=[.!?;:])[\"')]*\s+|\n\s*\n")
+#: The full stop of "v. 2.0" ends no sentence.
+SENTENCE_END = re.compile(r"(?<=[.!?;:])(?<!\bv\.)[\"')]*\s+|\n\s*\n")
 LINE_START = re.compile(r"\n[\s#*/>;-]*")
 
 
@@ -66,10 +68,21 @@ def normalised(sentence: str) -> str:
     return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
 
 
-KNOWN = {normalised(s): name for name, group in SENTENCES.items() for s in group}
+def _cut_notices() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
+    """Identifiers by known sentence, and the rules over them, with the notices cut where texts are cut."""
+    known, forms = {}, {}
+    for name, group in SENTENCES.items():
+        for notice in group:
+            parts = [p for p in map(normalised, SENTENCE_END.split(notice)) if p]
+            ids = [known.setdefault(p, name if len(parts) == 1 else f"{name}-{k}") for k, p in enumerate(parts, 1)]
+            forms.setdefault(name, set()).add(tuple(ids))
+    return known, [(licence, [*chain(*form)]) for licence, names in NOTICES for form in product(*(sorted(forms[n]) for n in names))]
+
+
+KNOWN, RULES = _cut_notices()
 LONGEST = max(map(len, KNOWN)) * 2
 #: Every known sentence has one of these; texts without any need no closer look.
-HINTS = ("license", "licensed", "copyright", "permission", "redistribut", "cc0", "public domain", "any warranty", "free software")
+HINTS = ("license", "copyright", "permission", "redistribut", "cc0", "cc by", "domain", "warranty", "software")
 
 
 def _hinted(text: str) -> bool:

@@ -181,6 +181,29 @@ def test_licenses():
     assert licenses.matched_licenses(two[::-1]) == [] and licenses.known_sentences("") == []
 
 
+NOTICES = {
+    "MIT": "Copyright (c) 2020 A\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\ncopies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.",
+    "Apache-2.0": "you may not use this file except in compliance with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by applicable law",
+    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of",
+    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n   this list of conditions and the following disclaimer in the documentation\n   and/or other materials provided with the distribution.\n\n3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n   this software without specific prior written permission.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+}
+
+
+@pytest.mark.parametrize("comment", ["", " * ", "# "])
+@pytest.mark.parametrize("licence", NOTICES)
+def test_standard_notices(licence, comment):
+    text = "\n".join(comment + line for line in NOTICES[licence].split("\n"))
+    assert licenses.matched_licenses(licenses.known_sentences(text)) == [licence]
+
+
+def test_every_rule_can_be_met():
+    for licence, names in licenses.NOTICES:
+        text = ".\n".join(licenses.SENTENCES[n][0] for n in names)
+        assert licence in licenses.matched_licenses(licenses.known_sentences(text))
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     rows = docs
