@@ -3,6 +3,10 @@
 Every known sentence has an identifier. A text is cut into sentences, each is
 normalised and looked up, and what remains is a short sequence of identifiers.
 A rule names a licence and the identifiers that must follow one another for it.
+
+Sentences that place a work under a licence by name have many wordings. They are
+read as a verb, "under" and one or more names, whatever follows. SPDX lines name
+their licences outright. Both give identifiers of the form ``named:MIT``.
 """
 
 from __future__ import annotations
@@ -18,54 +22,99 @@ from siteprofile.llm.common import read
 
 #: Sentences of common notices and texts, by identifier. Those that texts are cut within get an identifier for each part.
 SENTENCES = {
-    "mit-name": ["Released under the MIT License", "Licensed under the MIT License", "This project is licensed under the MIT License"],
     "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"],
-    "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"],
-    "apache2-name": ["Licensed under the Apache License, Version 2.0", "Licensed under the Apache License, Version 2.0 (the \"License\")"],
+    "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software", "The above copyright notice and this permission notice (including the next paragraph) shall be included in all copies or substantial portions of the Software"],
     "apache2-use": ["you may not use this file except in compliance with the License"],
     "apache2-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0"],
-    "gpl3-name": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3"],
     "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
     "gpl-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"],
-    "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
-    "cc-by-nc4": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"],
-    "cc-by4": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0"],
-    "cc-by-sa4": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0"],
-    "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work", "Released under CC0 1.0"],
+    "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"],
+    "isc-grant": [f"Permission to use, copy, modify, {word} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies" for word in ("and", "and/or")],
+    "0bsd-grant": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "zlib-grant": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"],
+    "boost-grant": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following"],
+    "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
     "mpl2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
 #: Licence and the sentences that must come in this order, others between them allowed. Of rules for one licence family the longest counts.
 NOTICES = [
-    ("MIT", ["mit-name"]),
     ("MIT", ["mit-grant", "mit-notice"]),
-    ("Apache-2.0", ["apache2-name"]),
     ("Apache-2.0", ["apache2-use", "apache2-copy"]),
-    ("GPL-3.0-only", ["gpl3-name"]),
     ("GPL-3.0-or-later", ["gpl-grant"]),
     ("GPL-3.0-or-later", ["gpl-grant", "gpl-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc4"]),
-    ("CC-BY-4.0", ["cc-by4"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa4"]),
+    ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("BSL-1.0", ["boost-grant"]),
     ("CC0-1.0", ["cc0"]),
     ("MPL-2.0", ["mpl2"]),
     ("Unlicense", ["unlicense"]),
 ]
 
-#: The full stop of "v. 2.0" ends no sentence.
-SENTENCE_END = re.compile(r"(?<=[.!?;:])(?<!\bv\.)[\"')]*\s+|\n\s*\n")
+
+
+def _licence_names() -> dict[str, str]:
+    """Patterns of licence names in normalised sentences; of two that fit, the earlier counts."""
+    version = " ?(?:version )?v?"
+    later = "(?: of the licen[sc]e)?(?: as published by the free software foundation)? or (?:at your option )?(?:any )?(?:later|newer)"
+    names = {}
+    for short, long in (("AGPL", "affero general"), ("LGPL", "(?:lesser|library) general"), ("GPL", "general")):
+        family = f"(?:gnu )?(?:{long} public licen[sc]e(?: {short.lower()})?|{short.lower()})(?: as published by the free software foundation)?(?: either)?"
+        for number in ("2.1", "2.0", "3.0", "1.0"):
+            pattern = family + version + (number.replace(".", " ") if number == "2.1" else f"{number[0]}(?: 0)?(?! [0-9]\\b)")
+            names |= {f"{short}-{number}-or-later": pattern + later, f"{short}-{number}-only": pattern}
+    for parts in ("BY-NC-SA", "BY-NC-ND", "BY-NC", "BY-SA", "BY-ND", "BY"):
+        words = {"BY": "attribution", "NC": "non ?commercial", "SA": "share ?alike", "ND": "no ?deriv(?:ative)?s?(?: works)?"}
+        long = " ".join(words[p] for p in parts.split("-"))
+        for number in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+            names[f"CC-{parts}-{number}"] = f"(?:cc {parts.lower().replace('-', ' ')}|creative commons {long})(?: licen[sc]e)?{version}{number.replace('.', ' ')}"
+    return names | {
+        "Apache-2.0": f"apache(?: software)?(?: licen[sc]e)?{version}2(?: 0)?(?! [0-9]\\b)",
+        "MPL-2.0": f"(?:mozilla public licen[sc]e|mpl){version}2(?: 0)?",
+        "MPL-1.1": f"(?:mozilla public licen[sc]e|mpl){version}1 1",
+        "EPL-2.0": f"(?:eclipse public licen[sc]e|epl){version}2(?: 0)?",
+        "EPL-1.0": f"(?:eclipse public licen[sc]e|epl){version}1(?: 0)?",
+        "BSL-1.0": f"boost software licen[sc]e(?:{version}1(?: 0)?)?|bsl 1 0",
+        "Artistic-2.0": f"artistic(?: licen[sc]e)?{version}2(?: 0)?",
+        "BSD-2-Clause": "bsd 2 clause|(?:2|two) clause bsd|(?:simplified|freebsd) bsd",
+        "BSD-3-Clause": "bsd 3 clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd",
+        "CC0-1.0": "(?:creative commons )?cc0(?: 1 0)?(?: universal)?|creative commons zero",
+        "MIT-0": "mit 0|mit no attribution",
+        "MIT": "mit|expat",
+        "0BSD": "0bsd|zero clause bsd",
+        "ISC": "isc",
+        "Zlib": "zlib(?: libpng)?",
+        "Unlicense": "unlicense",
+        "WTFPL": "wtfpl|do what the fuck you want to public licen[sc]e",
+    }
+
+
+NAMES = _licence_names()
+#: One group for each of ``NAMES``, after words that may stand before a name or between two.
+NAME = re.compile(r"(?:(?:the|a|an|either|both|of|terms|and|conditions|or|licen[sc]es?|at|your|option|dual) )*(?:" + "|".join(f"({p})" for p in NAMES.values()) + r")\b ?")
+PLACED = re.compile(r"(?<!not )\b(?:licen[sc]ed|released|distributed|redistributed|available|published|provided|covered|shared|modify it|modify them)(?: (?!not )[a-z0-9]+){0,6}? under ")
+SPDX_TERM = r"[( \t]*[A-Za-z0-9.+-]*[A-Za-z0-9+](?:[ \t]+WITH[ \t]+[A-Za-z0-9.-]+)?[) \t]*"
+SPDX = re.compile(rf"SPDX-License-Identifier:({SPDX_TERM}(?:\b(?:AND|OR)\b{SPDX_TERM})*)")
+SPDX_IDS = {n.lower(): n for n in NAMES}
+
+#: The full stop of "v. 2.0" ends no sentence, nor does the semicolon before a version of the GNU licences.
+SENTENCE_END = re.compile(r"(?<=[.!?;:])(?<!\bv\.)(?![\s#*/>;-]*either version)[\"')]*\s+|\n\s*\n")
+#: Notices name the holder of the rights here.
+HOLDER = re.compile(r"^neither the names? of .{1,200}? nor the names of")
 LINE_START = re.compile(r"\n[\s#*/>;-]*")
 
 
 def normalised(sentence: str) -> str:
     """Lower-case letters and digits, with single spaces for all else."""
-    return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+    words = " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+    return HOLDER.sub("neither the name of the copyright holder nor the names of", words)
 
 
 def _cut_notices() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
@@ -82,7 +131,7 @@ def _cut_notices() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
 KNOWN, RULES = _cut_notices()
 LONGEST = max(map(len, KNOWN)) * 2
 #: Every known sentence has one of these; texts without any need no closer look.
-HINTS = ("license", "copyright", "permission", "redistribut", "cc0", "cc by", "domain", "warranty", "software")
+HINTS = ("license", "copyright", "permission", "redistribut", "cc0", "under", "domain", "warranty", "software")
 
 
 def _hinted(text: str) -> bool:
@@ -90,8 +139,28 @@ def _hinted(text: str) -> bool:
     return any(h in text for h in HINTS)
 
 
+def named_licenses(sentence: str) -> Iterator[str]:
+    """Licences under which a sentence places a work by name."""
+    words = normalised(re.sub(r"(?<=[0-9])\+", " or later", sentence))
+    for placed in PLACED.finditer(words):
+        at = placed.end()
+        while name := NAME.match(words, at):
+            yield [*NAMES][name.lastindex - 1]
+            at = name.end()
+
+
+def spdx_licenses(text: str) -> Iterator[str]:
+    """Licences of SPDX lines; exceptions after WITH are left out, and old GNU identifiers get their present form."""
+    for line in SPDX.finditer(text):
+        for name in re.findall(r"[A-Za-z0-9.+-]*[A-Za-z0-9+]", re.sub(r"\bWITH\s+\S+", " ", line[1])):
+            if name not in ("AND", "OR"):
+                if re.fullmatch(r"[AL]?GPL-[0-9.]+\+?", name, re.I):
+                    name = name[:-1] + "-or-later" if name[-1] == "+" else name + "-only"
+                yield SPDX_IDS.get(name.lower(), name)
+
+
 def known_sentences(text: str) -> list[str]:
-    """Identifiers of the known sentences of ``text``, in order.
+    """Identifiers of the known sentences of ``text``, in order, after those of its SPDX lines.
 
     A sentence may run over several lines, and may follow lines that end without
     a full stop. So the rest of a sentence from each of its lines on is looked
@@ -100,9 +169,11 @@ def known_sentences(text: str) -> list[str]:
     found = []
     if not _hinted(text):
         return found
+    found += [f"named:{n}" for n in spdx_licenses(text)]
     for sentence in SENTENCE_END.split(text):
         if not _hinted(sentence):
             continue
+        found += [f"named:{n}" for n in named_licenses(sentence)]
         starts = [0, *(m.end() for m in LINE_START.finditer(sentence))]
         ends = [*(m.start() for m in LINE_START.finditer(sentence)), len(sentence)]
         for start, end in zip(starts, ends):
@@ -124,7 +195,8 @@ def matched_licenses(sentences: list[str]) -> list[str]:
         return all(s in rest for s in rule)
 
     hits = [(name, set(rule)) for name, rule in RULES if holds(rule)]
-    return sorted({name for name, rule in hits if not any(rule < other for _, other in hits)})
+    named = {s.removeprefix("named:") for s in sentences if s.startswith("named:")}
+    return sorted(named | {name for name, rule in hits if not any(rule < other for _, other in hits)})
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -198,6 +198,36 @@ def test_standard_notices(licence, comment):
     assert licenses.matched_licenses(licenses.known_sentences(text)) == [licence]
 
 
+GNU = "you can redistribute it and/or\n * modify it under the terms of the GNU {} as published by\n * the Free Software Foundation{} either version {} of the License, or\n * (at your option) any later version."
+
+
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.", ["MIT"]),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Released under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("Licensed under the GNU General Public License, version 3", ["GPL-3.0-only"]),
+        ("Released under GPL-3.0", ["GPL-3.0-only"]),
+        ("Licensed under the GPLv2+.", ["GPL-2.0-or-later"]),
+        ("This program is free software; " + GNU.format("General Public License", ";", "2"), ["GPL-2.0-or-later"]),
+        ("This library is free software; " + GNU.format("Lesser General Public\n * License", ";", "2.1"), ["LGPL-2.1-or-later"]),
+        ("This program is free software: " + GNU.format("Affero General Public License", ",", "3"), ["AGPL-3.0-or-later"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("// SPDX-License-Identifier: (GPL-2.0 WITH Linux-syscall-note) OR BSD-3-Clause\nint x;", ["BSD-3-Clause", "GPL-2.0-only"]),
+        ("# SPDX-License-Identifier: apache-2.0\n", ["Apache-2.0"]),
+        ("<!-- SPDX-License-Identifier: MIT OR GPL-2.0+ -->", ["GPL-2.0-or-later", "MIT"]),
+        ("The line SPDX-License-Identifier: MIT is in every file.", ["MIT"]),
+        ("This is not licensed under the MIT License.", []),
+        ("The software was written at MIT under a grant.", []),
+        ("This software is distributed by MIT.", []),
+    ],
+)
+def test_common_wordings(text, found):
+    assert licenses.matched_licenses(licenses.known_sentences(text)) == found
+
+
 def test_every_rule_can_be_met():
     for licence, names in licenses.NOTICES:
         text = ".\n".join(licenses.SENTENCES[n][0] for n in names)
