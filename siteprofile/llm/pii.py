@@ -108,7 +108,7 @@ def candidates(text: str, base: list[Span]) -> Iterator[tuple[Span, int]]:
             code = 3 * code + v
         return code
 
-    if "at)" in text or "at]" in text:
+    if ")" in text or "]" in text:
         for m in SPELLED_AT.finditer(text):
             user = SPELLED_USER.search(text[max(0, m.start() - 65) : m.start()])
             if user and free(start := m.start() - len(user[0]), m.end()):

@@ -139,6 +139,13 @@ def test_personal_data_spans(docs, empty):
     assert pii.personal_data(empty).count() == 0
 
 
+@pytest.mark.parametrize("address", ["jane (AT) example (DOT) org", "jane ( at ) example.org", "jane [At] example.org"])
+def test_spelled_out_emails_are_candidates(address):
+    # The address is made up for the test.
+    text = f"Write to {address} today"
+    assert [text[a:b] for (_, a, b), _ in pii.candidates(text, [])] == [address]
+
+
 def test_votes_accept_what_labelers_agree_on():
     def code(*votes):
         return sum(v * 3**k for k, v in enumerate(reversed(votes)))
