@@ -8,6 +8,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from siteprofile.session import fresh_dir
 
@@ -28,6 +30,27 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_rows(df: DataFrame) -> DataFrame:
+    """Every row as one column ``row``, so that columns of any name pass through a task; ``select("row.*")`` unpacks them."""
+    return df.select(F.struct("*").alias("row"))
+
+
+def row_texts(rows: pa.Array) -> pa.RecordBatch:
+    """The texts of whole rows, as a batch of their own."""
+    return pa.RecordBatch.from_arrays([rows.field("text")], ["text"])
+
+
+def with_row(rows: DataFrame, **more: DataType) -> StructType:
+    """The schema of whole rows and further columns."""
+    return StructType([StructField("row", rows.schema["row"].dataType), *(StructField(n, t) for n, t in more.items())])
+
+
+def retexted(rows: DataFrame, run) -> DataFrame:
+    """Unpack whole ``rows`` with new texts: ``run`` turns batches of ``rows`` into pairs of ``row`` and ``new_text``."""
+    pairs = rows.mapInArrow(run, with_row(rows, new_text=StringType()))
+    return pairs.select(F.col("row").withField("text", F.col("new_text")).alias("row")).select("row.*")
+
+
 def text_chunks(batch: pa.RecordBatch, column: str = "text", most: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, bytes, offsets)`` for runs of rows of at most ``most`` bytes, or one longer row.
 
@@ -89,14 +112,16 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
 
 
-def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_ranges(data: np.ndarray, offsets: np.ndarray, solid: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and per text the number of words before it.
 
-    Words are runs of bytes other than the space and the control characters 9 to 13; they end with their text.
+    Words are runs of ``solid`` bytes, by default those other than the space and the control characters 9 to 13;
+    they end with their text.
     """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    solid = (data != 32) & ((data < 9) | (data > 13))
+    if solid is None:
+        solid = (data != 32) & ((data < 9) | (data > 13))
     first = np.empty(len(data), bool)
     first[0] = True
     np.logical_not(solid[:-1], out=first[1:])

@@ -139,7 +139,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs
 def draw_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = 7) -> DataFrame:
     """The mixed documents themselves, each as often as :func:`mix_sources` takes it; columns stay as they were."""
     sources = _plan_mix(stored(_keyed(docs, seed), "mix-keys"), weights, most_epochs)
-    rows = _times_taken(_keyed(docs, seed, F.struct(*docs.columns)), sources).where("size > 0 and times > 0")
+    rows = _times_taken(_keyed(docs, seed, F.struct("*")), sources).where("size > 0 and times > 0")
     return rows.select(F.explode(F.array_repeat("kept0", F.col("times").cast("int"))).alias("row")).select("row.*")
 
 

@@ -21,7 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteprofile.llm.common import lower_ascii, mix, read, stored, substring_hashes, text_chunks, word_ranges
@@ -319,15 +319,18 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     first = rows.groupBy("root").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = stored(
         rows.join(first, "root").groupBy("own").agg(F.max(F.col("own") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("n")).where("not stays or n > 1"), "copies"
-    ).select(F.col("own.doc_id").alias("_id"), F.col("own.text_key").alias("_text_key"), F.col("stays").alias("_stays"))
+    ).select("own.doc_id", "own.text_key", "stays")
     if copies.count() <= MOST_BROADCAST:
         copies = F.broadcast(copies)
-    is_copy = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_key"))
-    single = docs.join(copies, is_copy, "left_anti")
-    repeated = copies.where("_stays")
+
+    def is_copy(of: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(of["doc_id"]) & (F.xxhash64(docs["text"]) == of["text_key"])
+
+    single = docs.join(copies, is_copy(copies), "left_anti")
+    repeated = copies.where("stays")
     if repeated.isEmpty():
         return single
-    return single.unionByName(docs.join(repeated, is_copy, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return single.union(docs.join(repeated, is_copy(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteprofile.llm.blocks import best_of, search_blocks, usable
+from siteprofile.llm.blocks import best_matches, best_of, matches, usable
 from siteprofile.llm.common import read
 
 PROJECTIONS = 8
@@ -57,8 +57,8 @@ def kd_leaves(points: np.ndarray, leaf: int = LEAF) -> tuple[np.ndarray, np.ndar
     return order, bounds, np.minimum.reduceat(sorted_points, bounds[:, 0]), np.maximum.reduceat(sorted_points, bounds[:, 0])
 
 
-def projected_search(q: np.ndarray, q_ids: np.ndarray, c: np.ndarray, c_ids: np.ndarray, k: int, confidence: float = CONFIDENCE, seed: int = 5) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Positions and Euclidean distances of each query's ``k`` nearest candidates found; ``c_ids`` ascend.
+def projected_index(c: np.ndarray, c_ids: np.ndarray, k: int, confidence: float = CONFIDENCE, seed: int = 5):
+    """Index a block's projections; returns the search for each query's ``k`` nearest candidates. ``c_ids`` ascend.
 
     Equal vectors stand in the tree once. The first ``k + 1`` of them can be a query's neighbours, so ties at any
     distance are settled by id, however many copies there are.
@@ -70,8 +70,12 @@ def projected_search(q: np.ndarray, q_ids: np.ndarray, c: np.ndarray, c_ids: np.
     directions = np.random.default_rng(seed).standard_normal((c.shape[1], PROJECTIONS))
     order, bounds, low, high = kd_leaves(distinct @ directions)
     limit = chi_square_quantile(confidence, PROJECTIONS)
-    out = []
-    for vector, own, at in zip(q, q_ids, q @ directions):
+
+    def search(queries: np.ndarray, q_ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Positions and Euclidean distances of the candidates found for each query."""
+        return [nearest(*asked) for asked in zip(queries, q_ids, queries @ directions)]
+
+    def nearest(vector: np.ndarray, own: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gap = (np.maximum(np.maximum(low - at, at - high), 0) ** 2).sum(1)
         leaves = np.argsort(gap, kind="stable")
         found, distances = np.zeros(0, np.int64), np.zeros(0)
@@ -89,8 +93,9 @@ def projected_search(q: np.ndarray, q_ids: np.ndarray, c: np.ndarray, c_ids: np.
             best = best_of(distances, found, k)
             found, distances = found[best], distances[best]
             done, step = done + step, step * 2
-        out.append((found, distances))
-    return out
+        return found, distances
+
+    return search
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
@@ -98,12 +103,17 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``. Vectors that are null, empty, all
     zero or hold a null or non-finite component take no part, nor do rows without
-    an id. Every other row is indexed. Ties go to the smaller ``vec_id``; a query
-    with fewer candidates gets them all.
+    an id. Every other row is indexed. Ties go to the smaller ``vec_id``; rows
+    that repeat an id count once. A query with fewer candidates gets them all.
     """
     vector = F.transform("embedding", lambda x: x.cast("double")).alias("vector")
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).where(F.exists("embedding", lambda x: x != 0)).select("vec_id", vector)
-    return search_blocks(rows, is_query, lambda q, qi, c, ci: projected_search(q, qi, c, ci, k), k, "double", largest_first=False)
+
+    def index(block):
+        search = projected_index(block["vector"], block["vec_id"], k)
+        return lambda asked: matches(asked["vec_id"], block["vec_id"], search(asked["vector"], asked["vec_id"]))
+
+    return best_matches(rows, is_query, index, k, "double", largest_first=False)
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteprofile.llm.common import read
+from siteprofile.llm.common import read, retexted, row_texts, whole_rows
 
 KINDS = ("email", "ip", "card", "phone")
 ABSTAIN, NO, YES = 0, 1, 2
@@ -256,16 +256,15 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span found replaced by its kind in brackets; null texts stay null."""
     accepted = learn_votes(docs)
-    at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, 512):
                 part = batch.slice(lo, 512)
-                texts = [t if not t else masked(t, find_spans(t, accepted)[1]) for t in part.column(at).to_pylist()]
-                yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
+                texts = [t if not t else masked(t, find_spans(t, accepted)[1]) for t in row_texts(part.column(0)).column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["row", "new_text"])
 
-    return docs.mapInArrow(run, docs.schema)
+    return retexted(whole_rows(docs), run)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

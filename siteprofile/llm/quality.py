@@ -7,15 +7,16 @@ in flat arrays, so scoring is a few array lookups for all rows and trees togethe
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from siteprofile.llm.common import read, substring_hashes, text_chunks, word_ranges
+from siteprofile.llm.common import read, row_texts, substring_hashes, text_chunks, whole_rows, word_ranges
 
 #: Labelled documents to learn from, at most. Their statistics are all that reaches the driver (2 MB).
 MOST_LABELLED = 20_000
@@ -145,28 +146,31 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED)
     return fit_forest(x, rows.column("y").to_numpy())
 
 
-def score_quality(docs: DataFrame, forest: Forest, keep: bool = False) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) to ``doc_id``, or with ``keep`` to all columns of ``docs``.
-
-    Null and empty texts are scored like texts without words; repeated rows each give a row.
-    """
-    source = docs if keep else docs.select("doc_id", "text")
-    kept = [f for f in source.schema if keep or f.name == "doc_id"]
-    out = "_score" if keep else "score"
+def _scored(rows: DataFrame, forest: Forest, texts: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """The first column of ``rows`` and its text's ``score``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, data, offsets in text_chunks(batch):
-                part = batch.slice(lo, len(offsets) - 1).select([f.name for f in kept])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(forest.scores(text_statistics(data, offsets)))], [*part.schema.names, out])
+            for lo, data, offsets in text_chunks(texts(batch)):
+                scores = forest.scores(text_statistics(data, offsets))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, len(scores)), pa.array(scores)], [name, "score"])
+
+    name = rows.columns[0]
+    return rows.mapInArrow(run, StructType([StructField(name, rows.schema[0].dataType), StructField("score", DoubleType())]))
 
-    schema = type(source.schema)([*kept]).add(out, "double")
-    return source.mapInArrow(run, schema)
+
+def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
+    """``doc_id`` and ``score`` (0 to 1, higher is better).
+
+    Null and empty texts are scored like texts without words; repeated rows each give a row.
+    """
+    return _scored(docs.select("doc_id", "text"), forest, lambda batch: batch)
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier does not reject (score of 0.5 or more), with their columns as they were."""
-    return score_quality(docs, learn_quality(docs, labels), keep=True).where("_score >= 0.5").drop("_score")
+    scored = _scored(whole_rows(docs), learn_quality(docs, labels), lambda batch: row_texts(batch.column(0)))
+    return scored.where("score >= 0.5").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,45 +13,44 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteprofile.llm.blocks import best_of, search_blocks, usable
+from siteprofile.llm.blocks import best_matches, best_of, matches, usable, whole_numbers
 from siteprofile.llm.common import read
 
 FIRST_DEPTH = 16
 
 
-def threshold_search(q: np.ndarray, q_ids: np.ndarray, c: np.ndarray, c_ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Positions and integer scores of each query's best ``k`` candidates; ``c_ids`` ascend.
+def threshold_index(c: np.ndarray, c_ids: np.ndarray, k: int):
+    """Sort a block's components; returns the search for each query's best ``k`` candidates.
 
-    The depth doubles from step to step, so few steps are needed. Sums of products below 2**53 are exact in doubles;
-    larger ones are worked out in Python's integers.
+    ``c_ids`` ascend. The depth of a search doubles from step to step, so few steps are needed.
     """
-    exact = np.abs(q).max() * np.abs(c).max() * q.shape[1] < 2.0**53
-    as_whole = (lambda v: v) if exact else (lambda v: np.vectorize(int, otypes=[object])(v))
     lists = np.argsort(c, axis=0, kind="stable")
-    q, c = as_whole(q), as_whole(c)
-    n, dims = c.shape
-    out = []
-    for vector, own in zip(q, q_ids):
-        used = np.flatnonzero(vector)
-        met = np.zeros(n, bool)
-        met[c_ids == own] = True
-        at, scores = np.zeros(0, np.int64), np.zeros(0, c.dtype)
-        low, high = 0, min(FIRST_DEPTH, n)
-        while True:
-            order = np.where(vector[used] > 0, lists[n - high : n - low][::-1][:, used], lists[low:high][:, used])
-            new = np.zeros(n, bool)
-            new[order.ravel()] = True
-            new = np.flatnonzero(new & ~met) if len(used) else np.flatnonzero(~met)
-            met[new] = True
-            at, scores = np.concatenate([at, new]), np.concatenate([scores, c[new] @ vector])
-            best = best_of(-scores, at, k)
-            at, scores = at[best], scores[best]
-            bound = (vector[used] * c[order[-1], used]).sum()
-            if high == n or not len(used) or len(at) == k and bound < scores[-1]:
-                break
-            low, high = high, min(2 * high, n)
-        out.append((at, scores))
-    return out
+
+    def search(queries: np.ndarray, q_ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Positions and integer scores of the best candidates of each query."""
+        q, own = whole_numbers(queries, c)
+        return [_best_by_threshold(vector, own, c_ids == i, lists, k) for vector, i in zip(q, q_ids)]
+
+    return search
+
+
+def _best_by_threshold(vector: np.ndarray, c: np.ndarray, met: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    n, used = len(c), np.flatnonzero(vector)
+    at, scores = np.zeros(0, np.int64), np.zeros(0, c.dtype)
+    low, high = 0, min(FIRST_DEPTH, n)
+    while True:
+        order = np.where(vector[used] > 0, lists[n - high : n - low][::-1][:, used], lists[low:high][:, used])
+        new = np.zeros(n, bool)
+        new[order.ravel()] = True
+        new = np.flatnonzero(new & ~met) if len(used) else np.flatnonzero(~met)
+        met[new] = True
+        at, scores = np.concatenate([at, new]), np.concatenate([scores, c[new] @ vector])
+        best = best_of(-scores, at, k)
+        at, scores = at[best], scores[best]
+        bound = (vector[used] * c[order[-1], used]).sum()
+        if high == n or not len(used) or len(at) == k and bound < scores[-1]:
+            return at, scores
+        low, high = high, min(2 * high, n)
 
 
 def top_inner_products(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataFrame:
@@ -59,12 +58,17 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 10, scale: int = 1
 
     ``vectors`` has ``vec_id`` and ``embedding``. Vectors that are null, empty or
     hold a null or non-finite component take no part, nor do rows without an id.
-    Ties go to the smaller ``vec_id``; of rows that repeat an id each counts. A
-    query with fewer candidates gets them all.
+    Ties go to the smaller ``vec_id``; rows that repeat an id count once. A query
+    with fewer candidates gets them all. Scores beyond 64 bits stop at their limits.
     """
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select("vec_id", whole.alias("vector"))
-    return search_blocks(rows, is_query, lambda q, qi, c, ci: threshold_search(q, qi, c, ci, k), k, "long", largest_first=True)
+
+    def index(block):
+        search = threshold_index(block["vector"], block["vec_id"], k)
+        return lambda asked: matches(asked["vec_id"], block["vec_id"], search(asked["vector"], asked["vec_id"]))
+
+    return best_matches(rows, is_query, index, k, "long", largest_first=True)
 
 
 def embedding_top_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -243,7 +243,10 @@ def test_every_rule_can_be_met():
 
 def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-    rows = docs
+    names = ["_id", "_score", "a.b", "row", "source_size", "new_text"]
+    rows = given = docs.select("*", *[F.col("doc_id").alias(n) for n in names])
     for _, stage in corpus_pipeline.STAGES[:-1]:
         rows = stage(spark, rows, str(tmp_path))
-        assert rows.columns == docs.columns
+        assert rows.columns == given.columns
+        assert all(len(set(r[7:] + r[:1])) == 1 for r in rows.collect())
+    assert corpus_pipeline.STAGES[-1][1](spark, rows, str(tmp_path)).count() == rows.count()
