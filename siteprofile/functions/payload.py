@@ -189,13 +189,14 @@ def bad_element() -> Column:
     return _d("bad_element")
 
 
-def broken_reason(status: str = "status") -> Column:
+def broken_reason(status: str = "status", elements: bool = True) -> Column:
     """The first reason a response must be treated as broken, or null.
 
     In order: ``timeout`` (no status), ``http_error`` (status not 200),
     ``malformed`` (no body, or not a JSON object), ``hourly_null``,
     ``array_null``, ``bad_element`` and ``timezone_null``. The last one only
-    breaks a load when the site is not registered yet.
+    breaks a load when the site is not registered yet. Elements of the wrong type
+    never stop a load; without ``elements`` they are passed over.
     """
     s = F.col(status)
     return (
@@ -204,7 +205,7 @@ def broken_reason(status: str = "status") -> Column:
         .when(~is_object(), F.lit("malformed"))
         .when(hourly_null(), F.lit("hourly_null"))
         .when(any_array_null(), F.lit("array_null"))
-        .when(bad_element(), F.lit("bad_element"))
+        .when(F.lit(elements) & bad_element(), F.lit("bad_element"))
         .when(timezone_present_null(), F.lit("timezone_null"))
     )
 

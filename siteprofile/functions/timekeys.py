@@ -39,6 +39,12 @@ def month_of(ts) -> Column:
     return two_digit_int(ts, 6, 2)
 
 
+def month_key(ts) -> Column:
+    """``YYYY-MM`` as a text begins, or ``other``: the folder that a stored reading lies in."""
+    c = _col(ts)
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}"), F.substring(c, 1, 7)).otherwise(F.lit("other"))
+
+
 def hour_index(ts) -> Column:
     """Hours since 1970-01-01T00 for a text naming a valid UTC hour, else null."""
     c = _col(ts)

@@ -12,8 +12,9 @@ def table_path(folder: object, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read ``<folder>/<name>.parquet`` with the table's declared schema, without the column that its folders may be named by."""
+    schema = schemas.TABLE_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(table_path(folder, name)).select(schema.names)
 
 
 def read_sites(spark: SparkSession, folder: str) -> DataFrame:
