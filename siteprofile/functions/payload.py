@@ -20,10 +20,20 @@ TIME_KEY = "time"
 MEASURE_KEYS = ["temperature_2m", "wind_speed_10m", "shortwave_radiation"]
 ARRAY_KEYS = [TIME_KEY, *MEASURE_KEYS]
 
-# Numbers that JSON has no form for; a reader cannot tell them from the same words in quotes.
+# Numbers that JSON has no form for; the reader does not tell them from the same words in quotes.
 _NON_FINITE = ["NaN", "Infinity", "+Infinity", "-Infinity"]
 
 
+# One of them in quotes, in an array of measures.
+_QUOTED_NON_FINITE = r'"(temperature_2m|wind_speed_10m|shortwave_radiation)"\s*:\s*\[[^\]]*"[+-]?(NaN|INF|Infinity)"'
+
+
+def _quoted_non_finite(body: Column) -> Column:
+    """Whether a measure holds such a word in quotes, from the raw text; only texts that may are searched."""
+    may = F.contains(body, F.lit('NaN"')) | F.contains(body, F.lit('INF"')) | F.contains(body, F.lit('Infinity"'))
+    return F.when(may, body.rlike(_QUOTED_NON_FINITE)).otherwise(F.lit(False))
+
+
 def _doc_struct(is_obj, tz_present, tz, hourly_present, hourly_ok, present: dict, arrays: dict, bad) -> Column:
     fields = [
         is_obj.alias("is_object"),
@@ -39,11 +49,11 @@ def _doc_struct(is_obj, tz_present, tz, hourly_present, hourly_ok, present: dict
     return F.struct(*fields)
 
 
-def _fast_doc(j: Column) -> Column:
+def _fast_doc(j: Column, body: Column) -> Column:
     true = F.lit(True)
     h = j["hourly"]
     return _doc_struct(
-        true, true, j["timezone"], true, true, {k: true for k in ARRAY_KEYS}, {k: h[k] for k in ARRAY_KEYS}, F.lit(False)
+        true, true, j["timezone"], true, true, {k: true for k in ARRAY_KEYS}, {k: h[k] for k in ARRAY_KEYS}, _quoted_non_finite(body)
     )
 
 
@@ -66,7 +76,7 @@ def _slow_doc(body: Column) -> Column:
             h.isNotNull(),
             present,
             arrays,
-            bad,
+            bad | _quoted_non_finite(body),
         )
 
     def with_top(m: Column) -> Column:
@@ -101,7 +111,7 @@ def _doc_of(j: Column, body: Column) -> Column:
         clean = clean & h[k].isNotNull()
     # The typed parse turns a bare number or object into text, but never into one that starts like a date.
     clean = clean & F.forall(h[TIME_KEY], lambda t: t.isNull() | t.rlike("^[0-9]{4}-[0-9]{2}-"))
-    return F.when(F.coalesce(clean, F.lit(False)), _fast_doc(j)).otherwise(_slow_doc(body))
+    return F.when(F.coalesce(clean, F.lit(False)), _fast_doc(j, body)).otherwise(_slow_doc(body))
 
 
 def parsed(df: DataFrame, body: str = "body") -> DataFrame:

@@ -55,6 +55,10 @@ def range_check_readings(spark: SparkSession, folder: str) -> DataFrame:
     return SE.range_check_readings(read_weather(spark, folder))
 
 
+def clean_hourly_series(spark: SparkSession, folder: str) -> DataFrame:
+    return SE.clean_hourly_series(read_locations(spark, folder), read_weather(spark, folder))
+
+
 def timestamp_format_audit(spark: SparkSession, folder: str) -> DataFrame:
     return SE.timestamp_format_audit(read_weather(spark, folder))
 

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from siteprofile.operators import decode as D
 from siteprofile.operators import sites as SI
 from siteprofile.plans import load as L
+from siteprofile.plans import revise as R
 from siteprofile.plans import store as S
+from siteprofile.plans.ingest import Service, fetch_and_load
 from siteprofile.session import fresh_dir
+from siteprofile.sources.archive import saved_answers
 from siteprofile.sources.tables import read_locations, read_responses, read_sites, read_weather, table_path
 
 
@@ -31,7 +34,7 @@ def responses_validate(spark: SparkSession, folder: str, quarantine: str | None
 
 
 def hourly_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    return D.hourly_flatten(read_responses(spark, folder))
+    return D.hourly_flatten(read_responses(spark, folder), from_files=True)
 
 
 def site_list_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +57,26 @@ def near_duplicate_sites(spark: SparkSession, folder: str, threshold: float = 0.
     return SI.near_duplicate_sites(read_sites(spark, folder), threshold)
 
 
+def site_list_clean(spark: SparkSession, folder: str, threshold: float = 0.001, path: str | None = None) -> DataFrame:
+    """One listing for each place, written as a site list that the fetch takes; the listings left out are written beside it."""
+    path, sites = path or fresh_dir(spark, "clean-sites"), read_sites(spark, folder)
+    SI.site_list_clean(sites, read_locations(spark, folder), threshold).write.parquet(table_path(path, "sites"))
+    SI.site_list_validate(sites).write.parquet(table_path(path, "incomplete_sites"))
+    return spark.read.parquet(table_path(path, "sites")).orderBy("seq")
+
+
+def archive_ingest(spark: SparkSession, folder: str, service: Service | None = None) -> DataFrame:
+    """Fetch, register and load all listed sites; without a ``service``, the responses in ``folder`` answer in its place."""
+    return fetch_and_load(spark, new_store(spark, folder), read_sites(spark, folder), service=service or saved_answers(read_responses(spark, folder)))
+
+
+def apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct a copy of the stored readings by the responses in ``folder``; return every value replaced."""
+    store = fresh_dir(spark, "revised-store")
+    S.copy_tables(spark, folder, store)
+    return R.apply_revisions(spark, store, read_responses(spark, folder))
+
+
 def hourly_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
     return L.hourly_insert_ignore(read_responses(spark, folder), read_locations(spark, folder), read_weather(spark, folder))
 

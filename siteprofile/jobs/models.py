@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siteprofile.operators import models as M
 from siteprofile.operators import series as SE
+from siteprofile.operators.ordering import running_total
 from siteprofile.session import fresh_dir
 from siteprofile.sources.tables import read_locations, read_weather
 
@@ -31,7 +33,8 @@ def similar_sites(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 
 def refetch_plan(spark: SparkSession, folder: str, end_date: str = "2025-01-01", requests_path: str | None = None) -> DataFrame:
-    """Plan the re-fetch windows and write them as the next run's request list."""
+    """Plan the re-fetch windows and write them as the next run's request list: a site list with a ``seq`` and dates of its own."""
     path = requests_path or fresh_dir(spark, "refetch-requests")
-    SE.refetch_plan(read_locations(spark, folder), read_weather(spark, folder), end_date).write.parquet(path)
-    return spark.read.parquet(path)
+    windows = SE.refetch_plan(read_locations(spark, folder), read_weather(spark, folder), end_date)
+    running_total(windows, [F.col("location_id"), F.col("start_date")], out="seq").write.parquet(path)
+    return spark.read.parquet(path).select(windows.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from siteprofile.operators import profiles as P
+from siteprofile.operators import supply as SU
 from siteprofile.sources.tables import read_locations, read_weather
 
 
@@ -104,5 +105,17 @@ def wind_power_density(spark: SparkSession, folder: str) -> DataFrame:
     return P.wind_power_density(*_tables(spark, folder))
 
 
+def hub_height_wind_profile(spark: SparkSession, folder: str, hub_height_m: float = 100.0, exponent: float = 1 / 7) -> DataFrame:
+    return P.hub_height_wind_profile(*_tables(spark, folder), hub_height_m, exponent)
+
+
+def supply_droughts(spark: SparkSession, folder: str, share: float = 0.75) -> DataFrame:
+    return SU.supply_droughts(*_tables(spark, folder), share)
+
+
+def wind_smoothing_distance(spark: SparkSession, folder: str, within_km: float = 500.0, bin_km: int = 50, min_hours: int = 24) -> DataFrame:
+    return SU.wind_smoothing_distance(*_tables(spark, folder), within_km, bin_km, min_hours)
+
+
 def capacity_factor_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return P.capacity_factor_estimate(*_tables(spark, folder))

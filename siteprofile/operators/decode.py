@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteprofile.functions import payload as B
+from siteprofile.session import stored
 
 
 def payload_decode(responses: DataFrame) -> DataFrame:
@@ -41,12 +42,35 @@ def responses_validate(responses: DataFrame) -> DataFrame:
     return flagged.distinct()
 
 
-def hourly_flatten(responses: DataFrame) -> DataFrame:
-    """One row per (seq, position) of each usable body, cut to the shortest array."""
-    rows = B.hourly_rows(B.parsed(responses.select("seq", "status", "body")))
-    out = rows.select("seq", "pos", "timestamp_utc", "temperature_c", "wind_speed_ms", "solar_rad_wm2")
-    # Copies of a response yield identical rows; a keys-only aggregate drops them.
-    return out.distinct()
+#: Repeated responses to look up by broadcast at most (about 100 MB); beyond it Spark joins them by shuffle.
+MOST_BROADCAST = 1_000_000
+
+
+def without_copies(responses: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every response once, where ``responses`` are read from files.
+
+    The few responses that occur more than once are found from their ``seq`` and place in the files alone, and all
+    but the first of each are passed over in the scan. No body is shuffled.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    repeated = responses.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")).where("copies > 1")
+    repeated = stored(repeated.select("seq", "first"), "repeated-responses")
+    n = repeated.count()
+    if not n:
+        return responses.select(*columns)
+    rows = responses.select(*columns, place.alias("place")).join(F.broadcast(repeated) if n <= MOST_BROADCAST else repeated, "seq", "left")
+    return rows.where(F.col("first").isNull() | (F.col("first") == F.col("place"))).select(*columns)
+
+
+def hourly_flatten(responses: DataFrame, from_files: bool = False) -> DataFrame:
+    """One row per (seq, position) of each usable body, cut to the shortest array.
+
+    Copies of a response are passed over before parsing if the responses are read ``from_files``; otherwise the
+    equal rows that they yield are dropped, which takes a shuffle of all rows.
+    """
+    once = without_copies(responses, "seq", "status", "body") if from_files else responses.select("seq", "status", "body")
+    out = B.hourly_rows(B.parsed(once)).select("seq", "pos", "timestamp_utc", "temperature_c", "wind_speed_ms", "solar_rad_wm2")
+    return out if from_files else out.distinct()
 
 
 def quarantine_rows(responses: DataFrame) -> DataFrame:

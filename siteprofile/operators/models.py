@@ -38,6 +38,24 @@ def _weibull_sums(values: DataFrame, k: DataFrame) -> DataFrame:
     )
 
 
+def _next_shape(tol: float) -> list[Column]:
+    """One step towards the root of the likelihood equation, which rises with ``k``, inside the bracket ``low`` to ``high``.
+
+    A Newton step that leaves the bracket gives way to its middle. A name is settled once the step is tiny, or once
+    the equation's value cannot be told from rounding; ``k`` then stays.
+    """
+    mean, k = F.col("s1") / F.col("s0"), F.col("k")
+    g = mean - 1 / k - F.col("mean_lx")
+    slope = F.col("s2") / F.col("s0") - mean * mean + 1 / (k * k)
+    low, high = F.when(g < 0, k).otherwise(F.col("low")), F.when(g > 0, k).otherwise(F.col("high"))
+    newton = k - g / slope
+    middle = F.when(high == float("inf"), 2 * k).otherwise((low + high) / 2)
+    proposed = F.when((newton > low) & (newton < high), newton).otherwise(middle)
+    rounding = F.lit(1e-14) * (F.abs(mean) + F.abs("mean_lx") + 1 / k)
+    done = F.col("settled") | (F.abs(g) <= rounding) | (F.abs(proposed - k) <= tol * k) | (high - low <= tol * k)
+    return [F.when(F.col("settled"), k).otherwise(proposed).alias("k"), F.coalesce(low, "low").alias("low"), F.coalesce(high, "high").alias("high"), done.alias("settled")]
+
+
 def weibull_wind_fit(locations: DataFrame, weather: DataFrame, tol: float = 1e-10) -> DataFrame:
     """Maximum-likelihood Weibull shape and scale of each name's positive wind speeds.
 
@@ -61,23 +79,11 @@ def weibull_wind_fit(locations: DataFrame, weather: DataFrame, tol: float = 1e-1
         .checkpoint()
     )
     sd = F.sqrt(F.greatest(F.col("mean_lx2") - F.col("mean_lx") * F.col("mean_lx"), F.lit(1e-12)))
-    k = fit_names.select("name", (F.lit(math.pi / math.sqrt(6)) / sd).alias("k"), "mean_lx").checkpoint()
-    while True:
-        sums = _weibull_sums(values, k.select("name", "k"))
-        step = k.join(sums, "name").select(
-            "name",
-            "mean_lx",
-            "k",
-            (F.col("s1") / F.col("s0") - 1 / F.col("k") - F.col("mean_lx")).alias("g"),
-            ((F.col("s2") * F.col("s0") - F.col("s1") * F.col("s1")) / (F.col("s0") * F.col("s0")) + 1 / (F.col("k") * F.col("k"))).alias("dg"),
-        )
-        proposed = F.col("k") - F.col("g") / F.col("dg")
-        nxt = step.select(
-            "name", "mean_lx", F.when(proposed > 0, proposed).otherwise(F.col("k") / 2).alias("k"), (F.abs(F.col("g") / F.col("dg")) / F.greatest("k", F.lit(1.0))).alias("delta")
-        ).checkpoint()
-        k = nxt.select("name", "k", "mean_lx")
-        if not nxt.where(F.col("delta") > tol).head(1):
-            break
+    start = F.lit(math.pi / math.sqrt(6)) / sd
+    k = fit_names.select("name", "mean_lx", start.alias("k"), F.lit(0.0).alias("low"), F.lit(float("inf")).alias("high"), F.lit(False).alias("settled")).checkpoint()
+    while not k.where("settled").count() == k.count():
+        sums = _weibull_sums(values, k.where("not settled").select("name", "k"))
+        k = k.join(sums, "name", "left").select("name", "mean_lx", *_next_shape(tol)).checkpoint()
     sums = _weibull_sums(values, k.select("name", "k")).join(k, "name").join(fit_names.select("name", "xmax", "n"), "name")
     scale = F.col("xmax") * F.pow(F.col("s0") / F.col("n"), 1 / F.col("k"))
     fitted = sums.select("name", F.col("k").alias("shape"), scale.alias("scale"))

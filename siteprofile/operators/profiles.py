@@ -356,6 +356,17 @@ def wind_power_density(locations: DataFrame, weather: DataFrame, air_density: fl
     ).orderBy(F.col("power_density_wm2").desc(), F.col("name").asc())
 
 
+def hub_height_wind_profile(locations: DataFrame, weather: DataFrame, hub_height_m: float = 100.0, exponent: float = 1 / 7) -> DataFrame:
+    """Mean wind in m/s per site name and UTC hour of day, lifted from 10 m above ground to ``hub_height_m``.
+
+    The power law multiplies every speed by the same factor, so the stored speeds are summed first and lifted last.
+    """
+    per_site = weather.where(F.col(WIND).isNotNull() & ~F.isnan(WIND)).groupBy("location_id", hour_of_day("timestamp_utc").alias("hour")).agg(*_sum_count(WIND, "m"))
+    lifted = _pooled_mean("m") / F.lit(KMH_PER_MS) * F.lit((hub_height_m / 10.0) ** exponent)
+    pooled = per_site.join(site_names(locations), "location_id").groupBy("name", "hour")
+    return pooled.agg(lifted.alias("avg_hub_wind_ms"), F.sum("n_m").cast("long").alias("n_readings")).orderBy("name", "hour")
+
+
 # Standard turbine and array assumptions of the capacity factor estimate:
 # measurement and hub heights (m), wind shear exponent, cut-in, rated and
 # cut-out speeds (m/s), reference irradiance (W/m2) and PV performance ratio.

@@ -242,6 +242,34 @@ def range_check_readings(weather: DataFrame, limits: dict = RANGE_LIMITS) -> Dat
     )
 
 
+def clean_hourly_series(locations: DataFrame, weather: DataFrame, limits: dict = RANGE_LIMITS) -> DataFrame:
+    """An unbroken hourly series for every stored site, from its first to its last hour.
+
+    NaN and values outside ``limits`` become null. A measure without a value then takes the mean of the hours before
+    and after, if both have one of their own; longer holes stay null. Wind is converted to m/s. ``observed`` tells
+    hours with a reading from those put in, and ``n_filled`` counts the measures filled.
+    """
+    names = locations.select(F.col("id").alias("location_id"), "name")
+    series = hourly_series(weather.join(names, "location_id", "left_semi"))
+    within = {c: F.when(~F.isnan(c) & F.col(c).between(lo, hi), F.col(c)) for c, lo, hi in limits.values()}
+    order = Window.partitionBy("location_id").orderBy("hour")
+    # Every reading also stands for the hours without one that follow it.
+    until = F.coalesce(F.lead("hour").over(order) - 1, F.col("hour"))
+    grid = series.select("location_id", "hour", until.alias("until"), *[within[m].alias(m) for m in MEASURES]).select(
+        "location_id", F.col("hour").alias("start"), F.explode(F.sequence("hour", "until")).alias("hour"), *MEASURES
+    )
+    observed = F.col("start") == F.col("hour")
+    grid = grid.withColumns({"observed": observed} | {m: F.when(observed, F.col(m)) for m in MEASURES})
+    neighbours = {m: (F.lag(m).over(order) + F.lead(m).over(order)) / 2 for m in MEASURES}
+    filled = grid.withColumns({f"{m}_between": c for m, c in neighbours.items()})
+    n_filled = sum((F.col(m).isNull() & F.col(f"{m}_between").isNotNull()).cast("int") for m in MEASURES)
+    value = {m: F.coalesce(m, f"{m}_between") for m in MEASURES}
+    return filled.join(names, "location_id").select(
+        "location_id", "name", hour_text("hour").alias("hour"), value["temperature_c"].alias("temperature_c"), (value[WIND] / 3.6).alias("wind_ms"),
+        value["solar_rad_wm2"].alias("solar_wm2"), "observed", n_filled.alias("n_filled"),
+    )
+
+
 def timestamp_format_audit(weather: DataFrame) -> DataFrame:
     """Hours named by two or more stored texts at one site, and whether their values differ."""
     ts = F.col("timestamp_utc")

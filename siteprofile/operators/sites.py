@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteprofile.operators.components import components
+from siteprofile.session import stored
+
 SITE_KEY = ["name", "latitude", "longitude"]
 
 
@@ -90,3 +93,41 @@ def near_duplicate_sites(sites: DataFrame, threshold: float = 0.001) -> DataFram
         "seq_a", "seq_b", "name", "latitude_a", "longitude_a", "latitude_b", "longitude_b"
     )
 
+
+#: Neighbouring cells on one side; the others see the pair from the other end.
+_AHEAD = [(i, j) for i in range(4) for j in range(-3, 4) if i > 0 or j > 0]
+
+
+def places(sites: DataFrame, threshold: float = 0.001) -> DataFrame:
+    """``seq, place`` for every complete listing; ``place`` is the lowest ``seq`` of the listings for the same place.
+
+    Two listings match when their names share a canonical form and both coordinates differ by at most ``threshold``
+    degrees, and matches carry over. Points in one cell half as wide always match, so each is only linked to the
+    cell's first; pairs are compared between neighbouring cells alone.
+    """
+    complete = sites.dropna(subset=SITE_KEY).select("seq", name_canonical(F.col("name")).alias("canonical"), "latitude", "longitude")
+    cells = [F.floor(F.col(c) / (threshold / 2)).cast("long").alias(a) for c, a in (("latitude", "row"), ("longitude", "column"))]
+    points = complete.groupBy("canonical", "latitude", "longitude").agg(F.min("seq").alias("point")).select("*", *cells)
+    cell = ["canonical", "row", "column"]
+    points = stored(points.join(points.groupBy(*cell).agg(F.min("point").alias("first")), cell), "listed-points")
+    ahead = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _AHEAD])).alias("ahead")
+    near = points.select("canonical", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), F.col("first").alias("b"), "row", "column", ahead)
+    near = near.select("canonical", "lat", "lon", "b", (F.col("row") - F.col("ahead.i")).alias("row"), (F.col("column") - F.col("ahead.j")).alias("column"))
+    close = (F.abs(F.col("latitude") - F.col("lat")) <= threshold) & (F.abs(F.col("longitude") - F.col("lon")) <= threshold)
+    links = points.join(near, cell).where(close).select(F.col("first").alias("a"), "b").distinct()
+    roots = components(points.select(F.col("point").alias("a"), F.col("first").alias("b")).union(links))
+    rooted = points.join(roots, F.col("point") == F.col("node"), "left").select("canonical", "latitude", "longitude", F.coalesce("root", "point").alias("place"))
+    return complete.join(rooted, ["canonical", "latitude", "longitude"]).select("seq", "place")
+
+
+def site_list_clean(sites: DataFrame, locations: DataFrame, threshold: float = 0.001) -> DataFrame:
+    """One complete listing for each place, in listing order, with the ``seq`` of the others as ``merged_seqs``.
+
+    The first listing that is stored exactly as it stands represents its place, so that a registered site keeps its
+    identity; if there is none, the first listing does. Listings that lack a name or a coordinate are left out.
+    """
+    stored_keys = locations.select(*SITE_KEY, F.lit(False).alias("new")).distinct()
+    known = sites.join(places(sites, threshold), "seq").join(stored_keys, SITE_KEY, "left").select("place", F.struct(F.coalesce("new", F.lit(True)).alias("new"), "seq", *SITE_KEY).alias("listing"))
+    grouped = known.groupBy("place").agg(F.min("listing").alias("best"), F.collect_list("listing.seq").alias("seqs"))
+    others = F.array_sort(F.filter("seqs", lambda s: s != F.col("best.seq")))
+    return grouped.select("best.seq", *[f"best.{c}" for c in SITE_KEY], others.alias("merged_seqs")).orderBy("seq")
