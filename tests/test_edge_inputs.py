@@ -39,6 +39,9 @@ def test_only_one_whole_json_object_is_a_body(spark, body):
         ("temperature_2m", "false", "bad_element"),
         ("shortwave_radiation", "[1]", "bad_element"),
         ("temperature_2m", "NaN", None),
+        ("temperature_2m", '"NaN"', "bad_element"),
+        ("wind_speed_10m", '1, "-Infinity"', "bad_element"),
+        ("time", '"NaN"', None),
         ("temperature_2m", "-1.5e3", None),
         ("temperature_2m", "null", None),
     ],
@@ -50,6 +53,15 @@ def test_elements_of_the_wrong_type(spark, array, element, reason):
     assert D.hourly_flatten(rows).count() == 1
 
 
+def test_a_stop_has_its_own_reason_beside_bad_elements(spark):
+    store = fresh_dir(spark, "stop-reason")
+    body = {"timezone": None, "hourly": HOURS | {"temperature_2m": ["1.0"]}}
+    load = L.WeatherLoad(spark, store, responses(spark, [(1, "A", 1.0, 2.0, GOOD), (2, "B", 1.0, 2.0, body)]))
+    load.run()
+    (report,) = L.run_report(*(load.journal(t) for t in ("facts", "stops", "sites", "readings"))).collect()
+    assert (report["stop_seq"], report["stop_reason"], report["n_applied"], report["n_readings"]) == (2, "timezone_null", 1, 1)
+
+
 def test_first_delivery_with_large_sequence_numbers(spark):
     store = fresh_dir(spark, "large-seq")
     S.create_tables(spark, store)

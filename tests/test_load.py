@@ -1,6 +1,8 @@
 """The weather load agrees with the rules applied one response at a time,
 is idempotent, and resumes to the same end state."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,7 +81,17 @@ def test_load_run_report(spark, folder, expected):
     _, appended, stops = expected
     report = {r["run_id"]: r for r in J.load_run_report(spark, folder).collect()}
     assert {k: r["stop_seq"] for k, r in report.items() if r["stop_seq"] is not None} == stops
-    assert sum(r["n_readings"] for r in report.values()) == len(appended)
+    new_sites = expected[0]
+    runs, run_of, reasons = {}, {}, {}
+    for r in brute.responses(folder):
+        runs.setdefault(r["run_id"], []).append(r["seq"])
+        run_of[r["seq"]] = r["run_id"]
+        if r["seq"] in stops.values():
+            reasons[r["seq"]] = brute.reason(r)
+    n_sites, n_readings = Counter(new[2] for new in new_sites.values()), Counter(run_of[a[-1]] for a in appended)
+    for run, r in report.items():
+        assert r["n_responses"] == len(runs[run]) and r["n_applied"] == sum(s < stops.get(run, float("inf")) for s in runs[run])
+        assert (r["n_sites_new"], r["n_readings"], r["stop_reason"]) == (n_sites[run], n_readings[run], reasons.get(r["stop_seq"]))
 
 
 def test_hourly_insert_ignore(spark, folder):

@@ -4,7 +4,9 @@ import collections
 import math
 
 import numpy as np
+import pytest
 
+from siteprofile import schemas
 from siteprofile.jobs import models as J
 from siteprofile.operators import models as M
 from siteprofile.sources.tables import read_weather
@@ -92,6 +94,18 @@ def test_similar_sites_brute_force(spark, odd):
     assert_same(got, want)
 
 
+def test_weibull_fit_of_nearly_equal_speeds_ends(spark):
+    # Speeds made up so that rounding hides the last digits of the fit.
+    sites = spark.createDataFrame([(i, f"S{i}", 1.0, 2.0, "UTC") for i in range(40)], schemas.LOCATIONS)
+    rows = [(100 * i + j, i, f"2024-01-{j + 1:02d}T00:00", 1.0, 10 + i / 7 + (1e-4 if j % 3 else 0.0), 1.0) for i in range(40) for j in range(20)]
+    fits = M.weibull_wind_fit(sites, spark.createDataFrame(rows, schemas.WEATHER_HOURLY)).collect()
+    for r in fits:
+        x = np.array([row[4] for row in rows if f"S{row[1]}" == r["name"]])
+        y = np.log(x / x.max())
+        w = np.exp(r["shape"] * y)
+        assert (w @ y) / w.sum() - 1 / r["shape"] - y.mean() == pytest.approx(0, abs=1e-10)
+
+
 def test_site_profile_clusters_and_refetch_plan_run(spark, sf001):
     clusters = J.site_profile_clusters(spark, sf001).collect()
     assert clusters and all(0 <= r["cluster"] < 4 for r in clusters)

@@ -3,10 +3,20 @@ column pruning reach the Parquet scan."""
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from siteprofile import schemas
 from siteprofile.jobs import analysis as JA
 from siteprofile.jobs import loading as JL
 from siteprofile.jobs import models as JM
 from siteprofile.jobs import profiles as JP
+from siteprofile.operators import decode as D
+from siteprofile.plans import load as L
+from siteprofile.plans import store as S
+from siteprofile.session import fresh_dir
+from siteprofile.sources.tables import read_responses
+
+from .test_golden import responses
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas", "PythonUDF")
 
@@ -61,3 +71,31 @@ def test_each_body_is_parsed_once(spark, sf001):
     plan = plan_of(JL.hourly_flatten(spark, sf001))
     # One typed parse plus the two raw-text parses of the slow path.
     assert plan.count("from_json") == 3
+
+
+def test_flatten_moves_no_readings(spark, odd):
+    plan = plan_of(JL.hourly_flatten(spark, odd))
+    assert "Exchange hashpartitioning" not in plan and "HashAggregate" not in plan
+    assert JL.hourly_flatten(spark, odd).count() == D.hourly_flatten(read_responses(spark, odd)).count()
+
+
+def test_only_delivered_months_are_read(spark, odd):
+    store = fresh_dir(spark, "months")
+    S.create_tables(spark, store)
+    rows = [(i, 1, f"2024-{m:02d}-01T00:00", 1.0, 2.0, 3.0) for i, m in enumerate(range(1, 13), 1)] + [(13, 1, "soon", 1.0, 2.0, 3.0)]
+    S.append(spark.createDataFrame(rows, schemas.WEATHER_HOURLY), store, "weather_hourly")
+    some = S.weather(spark, store, ["2024-02", "2024-11"])
+    assert sorted(r["id"] for r in some.collect()) == [2, 11]
+    assert "PartitionFilters: [(isnull(month" in plan_of(some)
+    assert S.weather(spark, store).count() == 13 and S.weather(spark, store, ["other"]).count() == 1
+
+
+def test_ids_take_no_join_of_readings(spark):
+    """Offsets join the responses, below the generator that makes rows of their hours."""
+    bodies = L.read_bodies(responses(spark))
+    facts = bodies.select(*L.FACTS).distinct()
+    sites, weather = (spark.createDataFrame([], schemas.TABLE_SCHEMAS[t]) for t in ("locations", "weather_hourly"))
+    stops = spark.createDataFrame([], "run_id long, stop_seq long")
+    plan = L.plan_readings(bodies, stops, sites, weather, L.id_blocks(facts), F.lit(0))._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("Generate posexplode")]
+    assert "offset" in above and not [line for line in above.splitlines() if "Join" in line and "seq#" in line]

@@ -9,10 +9,8 @@ from .conftest import assert_same, duck, rows_of
 
 CASES = [
     (J.temperature_diurnal_profile, S.TEMPERATURE_DIURNAL_PROFILE_SQL, True),
-    (J.renewable_index_by_site, S.RENEWABLE_INDEX_BY_SITE_SQL, True),
     (J.temperature_by_location, S.TEMPERATURE_BY_LOCATION_SQL, True),
     (J.monthly_profile, S.MONTHLY_PROFILE_SQL, True),
-    (J.monthly_renewable_index, S.MONTHLY_RENEWABLE_INDEX_SQL, True),
     (J.seasonal_diurnal_profile, S.SEASONAL_DIURNAL_PROFILE_SQL, True),
     (J.solar_time_profile, S.SOLAR_TIME_PROFILE_SQL, False),
     (J.grid_cell_profile, S.GRID_CELL_PROFILE_SQL, False),
