@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from siteprofile.session import fresh_dir
+
 
 #: A chunk's numpy work arrays take about 60 times its bytes, so this keeps a task's memory near 120 MB.
 CHUNK_BYTES = 2 << 20
@@ -23,13 +23,6 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: a cut in the lineage that survives lost executors."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def whole_rows(df: DataFrame) -> DataFrame:
     """Every row as one column ``row``, so that columns of any name pass through a task; ``select("row.*")`` unpacks them."""
     return df.select(F.struct("*").alias("row"))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from siteprofile.llm.common import lower_ascii, mix, read, retexted, row_texts, stored, substring_hashes, text_chunks, whole_rows, word_ranges
+from siteprofile.llm.common import lower_ascii, mix, read, retexted, row_texts, substring_hashes, text_chunks, whole_rows, word_ranges
+from siteprofile.session import stored
 
 WINDOW = 10
 #: Windows that a task holds at most, on average; each takes about 250 bytes.

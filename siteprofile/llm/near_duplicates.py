@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteprofile.llm.common import lower_ascii, mix, read, stored, substring_hashes, text_chunks, word_ranges
-from siteprofile.llm.components import components
+from siteprofile.llm.common import lower_ascii, mix, read, substring_hashes, text_chunks, word_ranges
+from siteprofile.operators.components import components
+from siteprofile.session import stored
 
 #: A pair at similarity 0.8 shares none of 40 bands of 6 registers in 5 of a million cases, at 0.9 in none of 10**13.
 BANDS, ROWS = 40, 6

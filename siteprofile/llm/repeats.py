@@ -24,8 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteprofile.llm.common import read, stored, substring_hashes, text_chunks, window_hashes
+from siteprofile.llm.common import read, substring_hashes, text_chunks, window_hashes
 from siteprofile.llm.suffixes import common_prefixes, suffix_array
+from siteprofile.session import stored
 
 LENGTH, ANCHOR = 400, 200
 #: A shard's suffix array takes about 100 times its bytes in memory.

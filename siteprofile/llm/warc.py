@@ -25,8 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteprofile.llm.common import read, stored
-from siteprofile.session import fresh_dir
+from siteprofile.llm.common import read
+from siteprofile.session import fresh_dir, stored
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 << 20
