@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from siteprofile.session import stored
 
-
 #: Vectors in a block at most, on average. Small tables get smaller blocks, down to ``FEWEST``, so that all cores have work.
 MOST, FEWEST = 32_768, 2_048
 

@@ -59,7 +59,6 @@ NOTICES = [
 ]
 
 
-
 def _licence_names() -> dict[str, str]:
     """Patterns of licence names in normalised sentences; of two that fit, the earlier counts."""
     version = " ?(?:version )?v?"
