@@ -1,12 +1,16 @@
 """Find licence notices: known sentences first, then ordered rules over them.
 
-Every known sentence has an identifier. A text is cut into sentences, each is
-normalised and looked up, and what remains is a short sequence of identifiers.
-A rule names a licence and the identifiers that must follow one another for it.
-
-Sentences that place a work under a licence by name have many wordings. They are
-read as a verb, "under" and one or more names, whatever follows. SPDX lines name
-their licences outright. Both give identifiers of the form ``named:MIT``.
+A text is cut into sentences, and each is normalised and given the identifier
+of the licence sentence that it is. What remains is a short sequence of
+identifiers, which is matched against rules. A rule names a licence and the
+identifiers that must follow one another for it; nothing else names a licence.
+
+Many sentences differ only in the licence that they name. Their identifiers
+hold its name: ``placed:MIT`` (licensed under it), ``denied:MIT`` (not, or no
+longer), ``spdx:MIT`` (an SPDX line), ``title:MIT`` ("MIT License" by itself)
+and ``name:MIT`` ("MIT" by itself). ``other`` stands for unknown text between
+known sentences. No rule has ``denied:``, and a title counts only
+beside a copyright line, a heading such as "License", or the licence's text.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import chain, product
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +31,9 @@ SENTENCES = {
     "mit-notice": ["The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software", "The above copyright notice and this permission notice (including the next paragraph) shall be included in all copies or substantial portions of the Software"],
     "apache2-use": ["you may not use this file except in compliance with the License"],
     "apache2-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "You may obtain a copy of the License at\n\nhttp://www.apache.org/licenses/LICENSE-2.0"],
-    "gpl-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
-    "gpl-warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"],
+    "apache2-terms": ["Terms and conditions for use, reproduction, and distribution"],
+    "gnu-verbatim": ["Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed"],
+    "gnu-template": ["How to apply these terms to your new programs", "How to apply these terms to your new libraries"],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"],
@@ -38,15 +44,15 @@ SENTENCES = {
     "boost-grant": ["Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following"],
     "cc0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"],
     "mpl2": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "definitions": ["Definitions"],
     "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "label": ["License", "Licence", "Licenses", "Licensing", "License type", "OSI Approved"],
 }
 
-#: Licence and the sentences that must come in this order, others between them allowed. Of rules for one licence family the longest counts.
+#: Licence and the sentences that must come in this order, others between them allowed.
 NOTICES = [
     ("MIT", ["mit-grant", "mit-notice"]),
     ("Apache-2.0", ["apache2-use", "apache2-copy"]),
-    ("GPL-3.0-or-later", ["gpl-grant"]),
-    ("GPL-3.0-or-later", ["gpl-grant", "gpl-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("ISC", ["isc-grant"]),
@@ -98,10 +104,28 @@ def _licence_names() -> dict[str, str]:
 NAMES = _licence_names()
 #: One group for each of ``NAMES``, after words that may stand before a name or between two.
 NAME = re.compile(r"(?:(?:the|a|an|either|both|of|terms|and|conditions|or|licen[sc]es?|at|your|option|dual) )*(?:" + "|".join(f"({p})" for p in NAMES.values()) + r")\b ?")
-PLACED = re.compile(r"(?<!not )\b(?:licen[sc]ed|released|distributed|redistributed|available|published|provided|covered|shared|modify it|modify them)(?: (?!not )[a-z0-9]+){0,6}? under ")
+PLACED = re.compile(r"\b(?:(?:licen[sc]ed|released|distributed|redistributed|available|published|provided|covered|shared|modify it|modify them)(?: (?!not )[a-z0-9]+){0,6}?|but) under ")
+#: Words before such a verb that deny it, put it in the past or make it a condition.
+DENIED = re.compile(
+    r"\b(?:(?:not|never|cannot|no longer|neither|nor|previously|formerly|originally|once|used to)(?: (?:be|been|being|is|was|yet|currently|now|itself|ever))*"
+    r"|(?:none|no part) of(?: [a-z0-9]+){1,5}|if (?:it|they|(?:a|an|the|this|that|your) [a-z0-9]+) (?:is|are|was|were)) $"
+)
+#: Words after the names that put them in the past.
+ENDED = re.compile(r"(?:(?:licen[sc]e|but|and|though|although|which|it|this|that|is|are) )*(?:no longer|not any ?more|until|in the past|before|prior to)\b")
+PAST = re.compile(r"\b(?:was|were|been) $")
+#: What may follow the name in a title.
+TITLE_END = re.compile(r"(?:(?:licen[sc]e|mit|isc|international|unported|generic|universal|(?:[0-9]{1,2} )?(?:january|february|march|april|may|june|july|august|september|october|november|december) [0-9]{4})(?: |$))*$")
+LONGEST_TITLE = 150
+RIGHTS = re.compile(r"copyright|\(c\)|©", re.I)
 SPDX_TERM = r"[( \t]*[A-Za-z0-9.+-]*[A-Za-z0-9+](?:[ \t]+WITH[ \t]+[A-Za-z0-9.-]+)?[) \t]*"
 SPDX = re.compile(rf"SPDX-License-Identifier:({SPDX_TERM}(?:\b(?:AND|OR)\b{SPDX_TERM})*)")
-SPDX_IDS = {n.lower(): n for n in NAMES}
+#: Further licences that SPDX lines name.
+SPDX_ONLY = """
+    AFL-3.0 Apache-1.1 BlueOak-1.0.0 BSD-4-Clause BUSL-1.1 CDDL-1.0 CDDL-1.1 CPL-1.0 curl ECL-2.0 EUPL-1.1 EUPL-1.2
+    HPND LPPL-1.3c Libpng MS-PL MS-RL MulanPSL-2.0 NCSA ODbL-1.0 OFL-1.1 OpenSSL OSL-3.0 PHP-3.01 PostgreSQL PSF-2.0
+    Python-2.0 Ruby SSPL-1.0 Unicode-3.0 UPL-1.0 Vim W3C X11 ZPL-2.1
+""".split()
+SPDX_IDS = {n.lower(): n for n in [*NAMES, *SPDX_ONLY]}
 
 #: The full stop of "v. 2.0" ends no sentence, nor does the semicolon before a version of the GNU licences.
 SENTENCE_END = re.compile(r"(?<=[.!?;:])(?<!\bv\.)(?![\s#*/>;-]*either version)[\"')]*\s+|\n\s*\n")
@@ -116,7 +140,15 @@ def normalised(sentence: str) -> str:
     return HOLDER.sub("neither the name of the copyright holder nor the names of", words)
 
 
-def _cut_notices() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
+class Rule(NamedTuple):
+    """``sentences`` must come in this order; if ``close``, with nothing but other names and titles between them."""
+
+    licence: str
+    sentences: list[str]
+    close: bool = False
+
+
+def _cut_notices() -> tuple[dict[str, str], list[Rule]]:
     """Identifiers by known sentence, and the rules over them, with the notices cut where texts are cut."""
     known, forms = {}, {}
     for name, group in SENTENCES.items():
@@ -124,13 +156,33 @@ def _cut_notices() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
             parts = [p for p in map(normalised, SENTENCE_END.split(notice)) if p]
             ids = [known.setdefault(p, name if len(parts) == 1 else f"{name}-{k}") for k, p in enumerate(parts, 1)]
             forms.setdefault(name, set()).add(tuple(ids))
-    return known, [(licence, [*chain(*form)]) for licence, names in NOTICES for form in product(*(sorted(forms[n]) for n in names))]
-
-
-KNOWN, RULES = _cut_notices()
-LONGEST = max(map(len, KNOWN)) * 2
-#: Every known sentence has one of these; texts without any need no closer look.
-HINTS = ("license", "copyright", "permission", "redistribut", "cc0", "under", "domain", "warranty", "software")
+    return known, [Rule(licence, [*chain(*form)]) for licence, names in NOTICES for form in product(*(sorted(forms[n]) for n in names))]
+
+
+def _name_rules() -> Iterator[Rule]:
+    """Rules over sentences that name their licence."""
+    for n in SPDX_IDS.values():
+        yield Rule(n, [f"spdx:{n}"])
+    for n in NAMES:
+        yield Rule(n, [f"placed:{n}"])
+        yield Rule(n, ["label", f"name:{n}"], close=True)
+        yield Rule(n, ["label", f"title:{n}"], close=True)
+        yield Rule(n, [f"title:{n}", "rights"], close=True)
+        yield Rule(n, [f"title:{n}", "definitions"], close=True)
+        if "GPL" in n and n.endswith("-only"):
+            # The full texts end with a sample notice, which places no work under a later version.
+            yield Rule(n, [f"title:{n}", "gnu-verbatim"])
+            yield Rule(n, [f"title:{n}", "gnu-verbatim", "gnu-template", f"placed:{n.removesuffix('only')}or-later"])
+    yield Rule("Apache-2.0", ["title:Apache-2.0", "apache2-terms"])
+
+
+KNOWN, _notice_rules = _cut_notices()
+#: Longest first, since a sentence counts for one rule only.
+RULES = sorted([*_notice_rules, *_name_rules()], key=lambda rule: -len(rule.sentences))
+#: The names of holders, which normalising takes out of known sentences, have up to 200 characters.
+LONGEST = max(map(len, KNOWN)) + 200
+#: Every notice has one of these; texts without any need no closer look.
+HINTS = ("license", "licence", "copyright", "permission", "redistribut", "cc0", "under", "domain", "licensing", "software")
 
 
 def _hinted(text: str) -> bool:
@@ -138,64 +190,121 @@ def _hinted(text: str) -> bool:
     return any(h in text for h in HINTS)
 
 
-def named_licenses(sentence: str) -> Iterator[str]:
-    """Licences under which a sentence places a work by name."""
-    words = normalised(re.sub(r"(?<=[0-9])\+", " or later", sentence))
+def _names_from(words: str, at: int) -> tuple[list[str], int]:
+    """Licences named one after another from position ``at`` on, and where they end."""
+    names = []
+    while name := NAME.match(words, at):
+        names.append([*NAMES][name.lastindex - 1])
+        at = name.end()
+    return names, at
+
+
+def placements(sentence: str) -> Iterator[str]:
+    """Identifiers for the licences under which a sentence places a work, or says that it does not."""
+    plain = re.sub(r"n['’]t\b", " not", re.sub(r"(?<=[0-9])\+", " or later", sentence))
+    words = normalised(plain)
     for placed in PLACED.finditer(words):
-        at = placed.end()
-        while name := NAME.match(words, at):
-            yield [*NAMES][name.lastindex - 1]
-            at = name.end()
+        names, end = _names_from(words, placed.end())
+        if names:
+            before = words[max(0, placed.start() - 100) : placed.start()]
+            gone = ENDED.match(words, end) or PAST.search(before) and re.search(r"\bnow\b", words[end:])
+            denied = gone or DENIED.search(before) or sentence.rstrip().endswith("?")
+            yield from (f"{'denied' if denied else 'placed'}:{n}" for n in names)
+
+
+def title(words: str) -> list[str]:
+    """Identifiers of a normalised line that holds names of licences and nothing else."""
+    if len(words) > LONGEST_TITLE:
+        return []
+    names, end = _names_from(words, 0)
+    if not names or not TITLE_END.match(words, end):
+        return []
+    if words.startswith(("license ", "licence ")):
+        return ["label", *(f"name:{n}" for n in names)]
+    return [f"{'title' if re.search('licen[sc]e', words) else 'name'}:{n}" for n in names]
 
 
 def spdx_licenses(text: str) -> Iterator[str]:
     """Licences of SPDX lines; exceptions after WITH are left out, and old GNU identifiers get their present form."""
     for line in SPDX.finditer(text):
         for name in re.findall(r"[A-Za-z0-9.+-]*[A-Za-z0-9+]", re.sub(r"\bWITH\s+\S+", " ", line[1])):
-            if name not in ("AND", "OR"):
-                if re.fullmatch(r"[AL]?GPL-[0-9.]+\+?", name, re.I):
-                    name = name[:-1] + "-or-later" if name[-1] == "+" else name + "-only"
-                yield SPDX_IDS.get(name.lower(), name)
+            if re.fullmatch(r"[AL]?GPL-[0-9.]+\+?", name, re.I):
+                name = name[:-1] + "-or-later" if name[-1] == "+" else name + "-only"
+            if name.lower() in SPDX_IDS:
+                yield SPDX_IDS[name.lower()]
 
 
-def known_sentences(text: str) -> list[str]:
-    """Identifiers of the known sentences of ``text``, in order, after those of its SPDX lines.
+def _line_sentences(lines: list[str]) -> Iterator[str]:
+    """Identifiers of one sentence by its ``lines``, ``other`` for unknown ones.
 
     A sentence may run over several lines, and may follow lines that end without
     a full stop. So the rest of a sentence from each of its lines on is looked
-    up too, and each line by itself.
+    up too, and each line by itself. A title may take two lines.
     """
-    found = []
+    plain = [normalised(line) for line in lines]
+    rest = sum(map(len, plain)) + len(plain)
+    k = 0
+    while k < len(plain):
+        if rest <= LONGEST and (whole := KNOWN.get(normalised(" ".join(filter(None, plain[k:]))))):
+            yield whole
+            return
+        mark = RIGHTS.search(lines[k])
+        two = [] if mark or k + 1 == len(plain) or not plain[k] else title(f"{plain[k]} {plain[k + 1]}".strip())
+        if mark:
+            yield from title(normalised(lines[k][: mark.start()]))
+            yield "rights"
+        elif two:
+            yield from two
+            rest -= len(plain[k]) + 1
+            k += 1
+        elif line := KNOWN.get(plain[k]):
+            yield line
+        elif plain[k] and not plain[k].isdigit():
+            yield from title(plain[k]) or ["other"]
+        rest -= len(plain[k]) + 1
+        k += 1
+
+
+def known_sentences(text: str) -> list[str]:
+    """Identifiers of the known sentences of ``text``, in order, after those of its SPDX lines."""
     if not _hinted(text):
-        return found
-    found += [f"named:{n}" for n in spdx_licenses(text)]
+        return []
+    found = [f"spdx:{n}" for n in spdx_licenses(text)]
+    gap = bool(found)
     for sentence in SENTENCE_END.split(text):
-        if not _hinted(sentence):
-            continue
-        found += [f"named:{n}" for n in named_licenses(sentence)]
-        starts = [0, *(m.end() for m in LINE_START.finditer(sentence))]
-        ends = [*(m.start() for m in LINE_START.finditer(sentence)), len(sentence)]
-        for start, end in zip(starts, ends):
-            rest = sentence[start : start + LONGEST + 1]
-            whole = KNOWN.get(normalised(rest)) if len(sentence) - start <= LONGEST else None
-            if whole:
-                found.append(whole)
-                break
-            if line := KNOWN.get(normalised(sentence[start:end][: LONGEST + 1])):
-                found.append(line)
+        named = [*placements(sentence)] if "under" in sentence.lower() else []
+        for one in chain(named, _line_sentences(LINE_START.split(sentence))):
+            if one == "other":
+                gap = True
+                continue
+            if gap and found:
+                found.append("other")
+            found.append(one)
+            gap = False
     return found
 
 
 def matched_licenses(sentences: list[str]) -> list[str]:
-    """Licences whose rule the sequence satisfies; a rule whose sentences are all part of a longer match gives way to it."""
-
-    def holds(rule: list[str]) -> bool:
-        rest = iter(sentences)
-        return all(s in rest for s in rule)
-
-    hits = [(name, set(rule)) for name, rule in RULES if holds(rule)]
-    named = {s.removeprefix("named:") for s in sentences if s.startswith("named:")}
-    return sorted(named | {name for name, rule in hits if not any(rule < other for _, other in hits)})
+    """Licences whose rules the sequence satisfies. Longer rules go first, and a sentence counts for one rule only."""
+    rest, found = list(sentences), set()
+    left = set(rest)
+    for licence, rule, close in RULES:
+        if not left.issuperset(rule):
+            continue
+        at = []
+        for k, one in enumerate(rest):
+            if close and at and one != rule[len(at)] and not (one or "").startswith(("name:", "title:")):
+                at = []
+            if one == rule[len(at)]:
+                at.append(k)
+            if len(at) == len(rule):
+                found.add(licence)
+                for used in at:
+                    if rule[0] != "label":  # a label may stand before several names
+                        rest[used] = None
+                at = []
+        left = set(rest)
+    return sorted(found)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

@@ -226,6 +226,27 @@ GNU = "you can redistribute it and/or\n * modify it under the terms of the GNU {
         ("# SPDX-License-Identifier: apache-2.0\n", ["Apache-2.0"]),
         ("<!-- SPDX-License-Identifier: MIT OR GPL-2.0+ -->", ["GPL-2.0-or-later", "MIT"]),
         ("The line SPDX-License-Identifier: MIT is in every file.", ["MIT"]),
+        ("This project isn't licensed under the MIT License.", []),
+        ("The code is never distributed under the GPL v3.", []),
+        ("This was previously licensed under the GPL v2, but no longer is.", []),
+        ("It was licensed under the GPL v2 but no longer is.", []),
+        ("It was licensed under the GPL v2 and is now licensed under the MIT License.", ["MIT"]),
+        ("No part of this work is licensed under the MIT License.", []),
+        ("Is this licensed under the MIT License?", []),
+        ("This file is not part of the core and is licensed under the MIT License.", ["MIT"]),
+        ("// SPDX-License-Identifier: NONE", []),
+        ("License: MIT", ["MIT"]),
+        ('"name": "x",\n"license": "MIT OR Apache-2.0",\n"author": "y"', ["Apache-2.0", "MIT"]),
+        ("Classifier: License :: OSI Approved :: MIT License", ["MIT"]),
+        ("## Licence\n\nBSD 3-Clause © The Authors", ["BSD-3-Clause"]),
+        ("MIT License\n\nCopyright (c) 2020 A B", ["MIT"]),
+        ("The MIT License (MIT)\n=====\nCopyright (c) 2020 A B", ["MIT"]),
+        ("We compare them.\n\nMIT License\n\nThis one is short, and many use it.", []),
+        ("Partners under contract:\nMIT\nCopyright office", []),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>\nEveryone is permitted to copy", ["LGPL-3.0-only"]),
+        ("Mozilla Public License Version 2.0\n=====\n\n1. Definitions\n-----\n\n1.1. \"Contributor\"\n means each", ["MPL-2.0"]),
+        ("  Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n  TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n\n  1. Definitions.", ["Apache-2.0"]),
+        ("This is free and unencumbered" + "\n#" * 3000 + " software released into the public domain.", ["Unlicense"]),
         ("This is not licensed under the MIT License.", []),
         ("The software was written at MIT under a grant.", []),
         ("This software is distributed by MIT.", []),
