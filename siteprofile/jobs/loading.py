@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from siteprofile.operators import decode as D
 from siteprofile.operators import sites as SI
 from siteprofile.plans import load as L
+from siteprofile.plans import repair as RP
 from siteprofile.plans import revise as R
 from siteprofile.plans import store as S
+from siteprofile.plans.backfill import backfill, saved_hours
 from siteprofile.plans.ingest import Service, fetch_and_load
 from siteprofile.session import fresh_dir
 from siteprofile.sources.archive import saved_answers
@@ -70,6 +72,16 @@ def archive_ingest(spark: SparkSession, folder: str, service: Service | None = N
     return fetch_and_load(spark, new_store(spark, folder), read_sites(spark, folder), service=service or saved_answers(read_responses(spark, folder)))
 
 
+def archive_backfill(spark: SparkSession, folder: str, service: Service | None = None) -> DataFrame:
+    """Fetch the incomplete date windows of all stored sites and load what is lacking; without a ``service``, the hours of the responses in ``folder`` answer."""
+    return backfill(spark, new_store(spark, folder), service or saved_hours(read_responses(spark, folder)))
+
+
+def store_repair(spark: SparkSession, folder: str, threshold: float = 0.001, path: str | None = None) -> DataFrame:
+    """Write the stored tables of ``folder`` repaired to a new store; return its readings."""
+    return RP.repair(spark, folder, path or fresh_dir(spark, "repaired-store"), threshold)
+
+
 def apply_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Correct a copy of the stored readings by the responses in ``folder``; return every value replaced."""
     store = fresh_dir(spark, "revised-store")

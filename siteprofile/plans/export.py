@@ -9,6 +9,7 @@ one, never a mix. Older versions are left in place.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,20 @@ def _write_ordered(df: DataFrame, path: str, order: list | None) -> None:
     (df.orderBy(*order) if order else df).write.parquet(path)
 
 
+def as_numbers(results: dict[str, DataFrame]) -> DataFrame:
+    """All numbers of several profiles as rows: ``report, name, hour, timestamp_utc, measure, value``.
+
+    ``hour`` and ``timestamp_utc`` are null where a profile has no such column.
+    """
+    keys = {"name": "string", "hour": "int", "timestamp_utc": "string"}
+    parts = []
+    for report, df in results.items():
+        numbers = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in df.columns if c not in keys]
+        kept = [(F.col(k) if k in df.columns else F.lit(None)).cast(t).alias(k) for k, t in keys.items()]
+        parts.append(df.select(F.lit(report).alias("report"), *kept, F.explode(F.array(*numbers)).alias("number")))
+    return reduce(DataFrame.unionByName, parts).select("report", *keys, "number.*")
+
+
 def publish_report(spark: SparkSession, root: str, results: dict[str, tuple[DataFrame, list | None]]) -> DataFrame:
     """Write every result to ``<root>/<version>/<name>`` and make the version current.
 
