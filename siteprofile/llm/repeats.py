@@ -216,7 +216,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """``text_key, runs``: the byte ranges to remove from each text that has any, as pairs of 32-bit integers."""
     pieces = stored(text_pieces(docs), "pieces")
     keys = pieces.groupBy("key").agg(F.count(F.lit(1)).alias("total"), (F.min("piece") < F.max("piece")).alias("differ")).where("total > 1")
-    repeated = stored(pieces.join(keys.drop("total"), "key"), "repeated-pieces")
+    # Written first: in one stage with their grouping, Spark could not split the join at a key that many pieces share.
+    keys = _small(stored(keys.drop("total"), "repeated-keys"), "16")
+    repeated = stored(pieces.join(keys, "key"), "repeated-pieces")
     differing = repeated.where("differ")
     one = F.min(F.struct("text_key", "start", "lead", "n")).alias("one")
     different = differing.groupBy("key", "piece").agg(F.count(F.lit(1)).alias("copies"), one).select("key", "piece", "copies", "one.*")
