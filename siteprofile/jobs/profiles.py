@@ -117,5 +117,9 @@ def wind_smoothing_distance(spark: SparkSession, folder: str, within_km: float =
     return SU.wind_smoothing_distance(*_tables(spark, folder), within_km, bin_km, min_hours)
 
 
+def site_portfolio(spark: SparkSession, folder: str, size: int = 10, share: float = 0.9) -> DataFrame:
+    return SU.site_portfolio(*_tables(spark, folder), size, share)
+
+
 def capacity_factor_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return P.capacity_factor_estimate(*_tables(spark, folder))

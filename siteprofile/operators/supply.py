@@ -1,4 +1,4 @@
-"""How well the sites make up for each other: common droughts, and correlation by distance.
+"""How well the sites make up for each other: common droughts, correlation by distance, and a steady portfolio.
 
 Hours are named as in the series operators, and the lowest-id reading stands for its site and hour.
 """
@@ -69,16 +69,20 @@ def site_pairs(locations: DataFrame, within_km: float) -> DataFrame:
     return near.select(F.col("id").alias("a"), "b", distance.alias("distance")).where(F.col("distance") < within_km)
 
 
+def hour_blocks(values: DataFrame) -> DataFrame:
+    """``location_id, block, values``: hourly ``value`` of each site in arrays of ``BLOCK_HOURS`` (null where there is none)."""
+    block, at = F.floor(F.col("hour") / BLOCK_HOURS).alias("block"), F.pmod("hour", F.lit(BLOCK_HOURS)).cast("int").alias("at")
+    entries = values.select("location_id", block, F.when(F.col("value").isNotNull(), F.struct(at, "value")).alias("entry"))
+    filled = entries.groupBy("location_id", "block").agg(F.map_from_entries(F.collect_list("entry")).alias("by_hour"))
+    return filled.select("location_id", "block", F.transform(F.sequence(F.lit(0), F.lit(BLOCK_HOURS - 1)), lambda i: F.col("by_hour")[i]).alias("values"))
+
+
 def wind_blocks(weather: DataFrame) -> DataFrame:
-    """``location_id, block, winds``: each site's hourly wind, less its mean, in arrays of ``BLOCK_HOURS`` (null where there is none)."""
+    """``location_id, block, winds``: each site's hourly wind, less its mean, in arrays of ``BLOCK_HOURS``."""
     winds = hourly_series(weather).where(known(WIND)).select("location_id", "hour", WIND)
     means = winds.groupBy("location_id").agg(F.avg(WIND).alias("mean"))
-    block, at = F.floor(F.col("hour") / BLOCK_HOURS).alias("block"), F.pmod("hour", F.lit(BLOCK_HOURS)).cast("int").alias("at")
-    value = (F.col(WIND) - F.col("mean")).alias("value")
-    entries = winds.join(means, "location_id").select("location_id", block, F.struct(at, value).alias("entry"))
-    by_hour = F.map_from_entries(F.collect_list("entry"))
-    filled = entries.groupBy("location_id", "block").agg(by_hour.alias("by_hour"))
-    return filled.select("location_id", "block", F.transform(F.sequence(F.lit(0), F.lit(BLOCK_HOURS - 1)), lambda i: F.col("by_hour")[i]).alias("winds"))
+    centred = winds.join(means, "location_id").select("location_id", "hour", (F.col(WIND) - F.col("mean")).alias("value"))
+    return hour_blocks(centred).withColumnRenamed("values", "winds")
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,3 +119,78 @@ def wind_smoothing_distance(locations: DataFrame, weather: DataFrame, within_km:
     bins = (F.floor(F.col("distance") / bin_km) * bin_km).cast("int").alias("bin_start_km")
     by_pair = total.join(pairs, ["a", "b"]).select(bins, (F.expr("n * sxy - sx * sy") / spread).alias("r"))
     return by_pair.groupBy("bin_start_km").agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("r").alias("avg_correlation")).orderBy("bin_start_km")
+
+
+def portfolio_blocks(locations: DataFrame, weather: DataFrame, share: float, wind_weight: float) -> DataFrame:
+    """``location_id, block, values``: the hourly index of every site fit for a portfolio, with a row for every block of the time line.
+
+    The index is solar plus weighted wind. A site is fit if its mean index is positive and it has an index in at least
+    ``share`` of the hours in which any site has one.
+    """
+    of_sites = weather.join(locations.select(F.col("id").alias("location_id")), "location_id", "left_semi")
+    both = hourly_series(of_sites).where(known(SOLAR) & known(WIND))
+    index = stored(both.select("location_id", "hour", (F.col(SOLAR) + F.lit(wind_weight) * F.col(WIND)).alias("value")), "portfolio-index")
+    hours = index.select("hour").distinct().agg(F.count(F.lit(1)).alias("hours"))
+    fit = index.groupBy("location_id").agg(F.avg("value").alias("mean"), F.count(F.lit(1)).alias("n"))
+    fit = fit.where((F.col("mean") > 0) & (F.col("n") >= F.lit(share) * hours.scalar())).select("location_id")
+    starts = index.select((F.floor(F.col("hour") / BLOCK_HOURS) * BLOCK_HOURS).alias("hour")).distinct().agg(F.collect_list("hour").alias("starts"))
+    every_block = fit.select("location_id", F.explode(starts.scalar()).alias("hour"), F.lit(None).cast("double").alias("value"))
+    return hour_blocks(index.join(fit, "location_id", "left_semi").unionByName(every_block))
+
+
+def _supply_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per site and block: number, mean and squared deviations of the hourly supply if the site joins the group."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, 1024):
+            part = batch.slice(lo, 1024)
+            own, total, members = (part.column(k).flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, BLOCK_HOURS) for k in (2, 3, 4))
+            has = ~np.isnan(own)
+            members = members + has
+            live = members > 0
+            with np.errstate(invalid="ignore"):
+                supply = (total + np.where(has, own, 0)) / np.maximum(members, 1)
+                # Measured from one of its own values, a constant supply has a deviation of exactly zero.
+                base = supply[np.arange(len(supply)), live.argmax(1)][:, None]
+                n = live.sum(1)
+                mean = base[:, 0] + np.where(live, supply - base, 0).sum(1) / np.maximum(n, 1)
+                squares = np.where(live, (supply - mean[:, None]) ** 2, 0).sum(1)
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *map(pa.array, (n.astype(float), mean, squares))], ["location_id", "block", "n", "mean", "squares"])
+
+
+def _merged(left: Column, right: Column) -> Column:
+    """The moments of two blocks' hours together."""
+    n, apart = left["n"] + right["n"], right["mean"] - left["mean"]
+    mean = left["mean"] + apart * right["n"] / n
+    return F.struct(n.alias("n"), mean.alias("mean"), (left["squares"] + right["squares"] + apart * apart * left["n"] * right["n"] / n).alias("squares"))
+
+
+def site_portfolio(locations: DataFrame, weather: DataFrame, size: int = 10, share: float = 0.9, wind_weight: float = 100.0) -> DataFrame:
+    """Sites that together supply steadily, chosen one by one: each step adds the site that leaves the group's supply varying least.
+
+    A group's supply in an hour is the mean index of its sites that have one; its variation is the standard deviation
+    over its mean. Ties go to the smaller id. Each step reads the sites' arrays of hours once and joins them with the
+    group's own, which hold one row a block however many sites there are. Moments are merged in the order of time, so
+    sites with equal readings tie exactly.
+    """
+    spark = locations.sparkSession
+    blocks, steps = stored(portfolio_blocks(locations, weather, share, wind_weight), "portfolio-blocks"), []
+    zeros = F.array_repeat(F.lit(0.0), BLOCK_HOURS)
+    added = lambda value: F.aggregate("members", zeros, lambda sums, m: F.zip_with(sums, m["values"], lambda s, v: s + value(v)))
+    while len(steps) < size:
+        chosen = [s[1] for s in steps]
+        group = blocks.where(F.col("location_id").isin(chosen)).groupBy("block").agg(F.sort_array(F.collect_list(F.struct("location_id", "values"))).alias("members"))
+        group = stored(group.select("block", added(lambda v: F.coalesce(v, F.lit(0.0))).alias("total"), added(lambda v: v.isNotNull().cast("double")).alias("n")), "portfolio-group")
+        others = blocks.where(~F.col("location_id").isin(chosen)).join(group, "block", "left")
+        joined = others.select("location_id", "block", "values", F.coalesce("total", zeros).alias("total"), F.coalesce("n", zeros).alias("n"))
+        moments = joined.mapInArrow(_supply_moments, "location_id long, block long, n double, mean double, squares double").where("n > 0")
+        by_time = F.sort_array(F.collect_list(F.struct("block", "n", "mean", "squares")))
+        nothing = F.struct(*[F.lit(0.0).alias(k) for k in ("n", "mean", "squares")])
+        whole = moments.groupBy("location_id").agg(by_time.alias("parts")).select("location_id", F.aggregate("parts", nothing, _merged).alias("all"))
+        variation = F.try_divide(F.sqrt(F.col("all.squares") / F.col("all.n")), F.col("all.mean")).alias("variation")
+        best = whole.select("location_id", variation, F.col("all.mean").alias("mean_supply")).orderBy(F.asc_nulls_last("variation"), "location_id").first()
+        if best is None:
+            break
+        steps.append((len(steps) + 1, *best))
+    portfolio = spark.createDataFrame(steps, "step int, location_id long, variation double, mean_supply double")
+    names = locations.select(F.col("id").alias("location_id"), "name")
+    return names.join(F.broadcast(portfolio), "location_id").select("step", "location_id", "name", "variation", "mean_supply").orderBy("step")

@@ -94,6 +94,51 @@ def test_wind_correlation_by_distance(spark, request, scale):
     assert_same(rows_of(JP.wind_smoothing_distance(spark, folder, within_km=4000.0)), want, ordered=True)
 
 
+def portfolio(sites, rows, size=10, share=0.9):
+    """The same choice, by trying every site at every step over a table of hours by sites."""
+    rows = rows.dropna(subset=["solar_rad_wm2", "wind_speed_ms"])
+    index = rows.assign(index=rows["solar_rad_wm2"] + 100 * rows["wind_speed_ms"]).pivot(index="hour", columns="location_id", values="index")
+    fit = sorted(s for s in index if index[s].mean() > 0 and index[s].count() >= share * len(index))
+    names, group, out = dict(zip(sites["id"], sites["name"])), [], []
+    while len(out) < size and len(group) < len(fit):
+        tried = []
+        for site in fit:
+            if site not in group:
+                supply = index[[*group, site]].mean(axis=1).dropna()
+                tried.append((round(supply.std(ddof=0) / supply.mean(), 12), site, supply.mean()))
+        variation, site, mean = min(tried)
+        group.append(site)
+        out.append((len(group), site, names[site], variation, mean))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_portfolio(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    want = portfolio(*hourly(folder))
+    assert want
+    assert_same(rows_of(JP.site_portfolio(spark, folder)), want, ordered=True)
+
+
+def test_portfolio_with_ties_and_gaps(spark):
+    # Made-up sites over three blocks of hours: random ones with gaps, twins, two constant ones, one too sparse, one below zero.
+    rng, rows = np.random.default_rng(8), []
+    hours = [text(h) for h in range(473_000, 474_300)]
+    twin = rng.uniform(5, 15, len(hours))
+    for site in range(1, 19):
+        winds = {3: twin, 4: twin, 9: np.full(len(hours), 7.3), 6: np.full(len(hours), 0.1), 12: -twin}.get(site, rng.gamma(2.0, 4.0, len(hours)))
+        gap = range(0) if site in (3, 4, 6, 9) else range(600, 1000) if site == 13 else range(site * 50, site * 50 + 100)
+        rows += [(site, t, float(w)) for i, (t, w) in enumerate(zip(hours, winds)) if i not in gap]
+    weather = spark.createDataFrame([(i, s, t, None, w, 0.0) for i, (s, t, w) in enumerate(rows)], schemas.WEATHER_HOURLY)
+    locations = spark.createDataFrame([(s, f"Site {s}", 1.0, float(s), "UTC") for s in range(1, 20)], schemas.LOCATIONS)
+    got = rows_of(SU.site_portfolio(locations, weather, size=20))
+    frame = pd.DataFrame([(s, t, w, 0.0) for s, t, w in rows], columns=["location_id", "hour", "wind_speed_ms", "solar_rad_wm2"])
+    assert_same(got, portfolio(locations.toPandas(), frame, size=20), ordered=True)
+    order = [r[1] for r in got]
+    assert order[0] == 6 and got[0][3] == 0.0 and order.index(3) < order.index(4) and not {12, 13, 19} & {*order} and len(got) == 16
+    assert SU.site_portfolio(locations, weather.limit(0)).count() == 0
+
+
 def test_near_sites_are_found_everywhere(spark):
     # Points at the poles, along the date line, and at one spot.
     rng = np.random.default_rng(5)
