@@ -177,13 +177,16 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def connect_sets(docs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """``node, root`` for the sets that are linked, directly or through others, with a set of smaller id."""
-    rows = sketches.where("n_shingles > 0").select("set_id", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"), F.count(F.lit(1)).alias("mates")).where("lo < hi")
-    members = stored(rows.join(shared.select("bucket", "mates"), "bucket").distinct(), "bucket-members")
+    # Copies make one row from here on, so that a large group of them burdens no bucket.
+    single = sketches.where("n_shingles > 0").groupBy("set_id").agg(*[F.first(c).alias(c) for c in ("n_shingles", "bands")], F.min("text_key").alias("text_key"))
+    single = stored(single, "single-sets")
+    rows = single.select("set_id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("mates")).where("mates > 1")
+    members = stored(rows.join(shared, "bucket"), "bucket-members")
     # Sets with many bucket mates are central: comparing with them first connects most of a group at once.
     ties = members.groupBy("set_id").agg(F.sum("mates").alias("ties"))
     members = members.drop("mates").join(ties, "set_id")
-    chosen = sketches.join(ties, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+    chosen = single.select("text_key", "set_id").join(ties, "set_id", "left_semi")
     sets = stored(full_sets(docs, stored(chosen, "candidate-texts"), width), "candidate-sets")
     central = members.groupBy("bucket").agg(F.max(F.struct("ties", "set_id", "n_shingles")).alias("center"))
     alike = F.least("n_shingles", "center.n_shingles") * 100 >= F.greatest("n_shingles", "center.n_shingles") * percent
