@@ -305,13 +305,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     all ids there are null, and is kept only then.
     """
     rows = _grouped(docs, width, percent)
-    smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(smallest, "root", "left").select(
-        "doc_id",
-        "n_shingles",
-        F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        (F.col("root").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"),
-    )
+    # Written before the join, so that Spark can spread the rows of a large group over several tasks.
+    groups = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"), F.count(F.lit(1)).alias("n"))
+    groups = stored(groups.where("n > 1").drop("n"), "groups")
+    found = rows.join(groups, "root", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -320,7 +318,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Only the ids of documents to drop are joined with the texts. A row that is repeated whole stays once.
     """
     rows = _grouped(docs, width, percent).where("root is not null").select("root", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key").alias("own"))
-    first = rows.groupBy("root").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = stored(rows.groupBy("root").agg(F.min("own").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "groups")
     copies = stored(
         rows.join(first, "root").groupBy("own").agg(F.max(F.col("own") == F.col("first")).alias("stays"), F.count(F.lit(1)).alias("n")).where("not stays or n > 1"), "copies"
     ).select("own.doc_id", "own.text_key", "stays")
