@@ -1,11 +1,14 @@
 """Physical plans: work stays in the JVM, top-k is a per-task top-k, filters and
 column pruning reach the Parquet scan."""
 
+import json
+
 import pytest
 
 from pyspark.sql import functions as F
 
 from siteprofile import schemas
+from siteprofile.functions import payload as B
 from siteprofile.jobs import analysis as JA
 from siteprofile.jobs import loading as JL
 from siteprofile.jobs import models as JM
@@ -99,3 +102,27 @@ def test_ids_take_no_join_of_readings(spark):
     plan = L.plan_readings(bodies, stops, sites, weather, L.id_blocks(facts), F.lit(0))._jdf.queryExecution().optimizedPlan().toString()
     above = plan[: plan.index("Generate posexplode")]
     assert "offset" in above and not [line for line in above.splitlines() if "Join" in line and "seq#" in line]
+
+
+def test_pieces_hold_the_same_hours_as_rows(spark):
+    """Made-up bodies: several months out of order, a repeated and a null time, a text that is no date, arrays of unequal length."""
+    times = [["2024-01-31T23:00", "2024-02-01T00:00", None, "2024-01-01T00:00", "2024-01-31T23:00", "soon"], ["2024-03-01T00:00"] * 3, [None], [], ["2024-05-01T00:00", "2024-05-01T01:00"]]
+    rows = []
+    for seq, texts in enumerate(times, 1):
+        values = [seq * 10.0 + i for i in range(len(texts))]
+        hourly = {"time": texts, "temperature_2m": values, "wind_speed_10m": values, "shortwave_radiation": values[:5]}
+        rows.append((seq, 200, json.dumps({"timezone": "UTC", "hourly": hourly})))
+    bodies = B.parsed(spark.createDataFrame(rows, "seq long, status int, body string"))
+    columns = ["seq", "pos", "timestamp_utc", *schemas.MEASURES]
+    read = lambda df: sorted(tuple(r) for r in df.where("timestamp_utc IS NOT NULL").select(columns).collect())
+    assert read(B.piece_rows(B.hourly_pieces(bodies))) == read(B.hourly_rows(bodies, first_only=True))
+    last = {(r[0], r[2]): r for r in read(B.hourly_rows(bodies))}
+    assert read(B.piece_rows(B.hourly_pieces(bodies, last=True))) == sorted(last.values())
+    months = [r[0] for r in B.hourly_pieces(bodies).where("seq = 1").orderBy("start").select("month").collect()]
+    assert [m for m in months if m != "other"] == ["2024-01", "2024-02", "2024-01"]
+
+
+def test_partitions_grow_with_the_hours(spark):
+    pieces = spark.createDataFrame([(1.0, 2.0, "2024-01")], "latitude double, longitude double, month string")
+    partitions = lambda hours: B.gathered(pieces, ["latitude", "longitude"], hours).rdd.getNumPartitions()
+    assert (partitions(0), partitions(10 * B.TASK_HOURS)) == (1, 11)
