@@ -104,6 +104,14 @@ def test_ids_take_no_join_of_readings(spark):
     assert "offset" in above and not [line for line in above.splitlines() if "Join" in line and "seq#" in line]
 
 
+def test_hours_move_in_pieces_before_they_are_compared(spark, odd):
+    """No task compares the hours of a whole file: they first go to the partition of their site and month."""
+    plan = plan_of(JL.hourly_insert_ignore(spark, odd))
+    moved = plan.index("REPARTITION_BY_NUM")
+    assert max(plan.index("Generate posexplode"), plan.index("partial_min_by")) < moved
+    assert plan[:moved].count("Exchange") == 1
+
+
 def test_pieces_hold_the_same_hours_as_rows(spark):
     """Made-up bodies: several months out of order, a repeated and a null time, a text that is no date, arrays of unequal length."""
     times = [["2024-01-31T23:00", "2024-02-01T00:00", None, "2024-01-01T00:00", "2024-01-31T23:00", "soon"], ["2024-03-01T00:00"] * 3, [None], [], ["2024-05-01T00:00", "2024-05-01T01:00"]]
