@@ -41,18 +41,23 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def packed(ids: list[int]) -> tuple[bytes, str]:
-    return np.array(ids, np.int32).tobytes(), ",".join(map(str, ids))
+def packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
+def joined_block(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all pieces end to end, and where each begins."""
+    return np.frombuffer(b"".join(pieces), np.uint8), np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
 
 
 class Words(dict):
-    """Token ids of words, worked out when a word is first seen: as packed 32-bit integers and as decimal text."""
+    """Token ids of words as packed 32-bit integers, worked out when a word is first seen."""
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
 
-    def __missing__(self, word: str) -> tuple[bytes, str]:
+    def __missing__(self, word: str) -> bytes:
         found = packed(self.encode(word.encode()))
         if len(word) <= SHORT:
             if len(self) >= REMEMBERED:
@@ -90,9 +95,8 @@ class Codec:
         self.added = added
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         table = {vocab[t]: r for t, r in zip(order, raw)} | {i: t.encode() for t, i in added.items()}
-        pieces = [table.get(i, b"") for i in range(max(table) + 1)]
-        self.bounds = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int64)
-        self.block = np.frombuffer(b"".join(pieces), np.uint8)
+        self.block, self.bounds = joined_block([table.get(i, b"") for i in range(max(table) + 1)])
+        self.decimals, self.decimal_bounds = joined_block([b"%d," % i for i in range(max(table) + 1)])
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging leaves ``left`` and ``right`` as neighbours.
@@ -156,8 +160,8 @@ class Codec:
                 found.append(packed([self.added[part]]))
             else:
                 found.extend(map(self.words.__getitem__, SPLIT.findall(part)))
-        ids = np.frombuffer(b"".join([f[0] for f in found]), np.int32)
-        return ids, ",".join([f[1] for f in found])
+        ids = np.frombuffer(b"".join(found), np.int32)
+        return ids, ragged_take(self.decimals, self.decimal_bounds, ids).tobytes()[:-1].decode()
 
     def decode(self, ids: np.ndarray) -> str:
         return ragged_take(self.block, self.bounds, ids).tobytes().decode("utf-8", "replace")

@@ -3,14 +3,18 @@
 import hashlib
 import random
 import re
+import tracemalloc
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from siteprofile.llm import bpe, licenses, mixing, near_duplicates, pii, quality, repeats
+from siteprofile.llm.common import text_chunks
 from siteprofile.llm.suffixes import common_prefixes, suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key int, size string"
@@ -271,3 +275,27 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
         assert rows.columns == given.columns
         assert all(len(set(r[7:] + r[:1])) == 1 for r in rows.collect())
     assert corpus_pipeline.STAGES[-1][1](spark, rows, str(tmp_path)).count() == rows.count()
+
+
+@pytest.mark.parametrize("work", [quality.text_statistics, repeats.cut_pieces])
+def test_work_on_texts_takes_little_memory(work):
+    """Texts are worked on in small chunks, however many come in one batch."""
+    batch = pa.record_batch({"text": [f"{i} made-up words of a plain text. " * 60 for i in range(3000)]})
+    tracemalloc.start()
+    for _, data, offsets in text_chunks(batch):
+        work(data, offsets)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40e6
+
+
+def test_remembered_words_take_little_memory():
+    codec = bpe.Codec(Path(bpe.default_tokenizer()).read_text())
+    text = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}" for i in range(15_000))  # made up
+    codec.encode(text)
+    tracemalloc.start()
+    codec.words.clear()
+    codec.encode(text)
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept / len(codec.words) < 180
