@@ -202,7 +202,7 @@ def connect_sets(docs: DataFrame, sketches: DataFrame, width: int, percent: int)
     unsettled = rooted.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min("set_id").alias("first")).where("lo < hi")
     unsettled = stored(rooted.join(unsettled.select("bucket", "first"), "bucket").select("set_id", "root", "first").distinct(), "unsettled-sets")
     more = stored(compare_tiles(unsettled, sets, percent), "more-links")
-    return roots if more.isEmpty() else components(links.union(more))
+    return roots if more.isEmpty() else components(roots.union(more).toDF("a", "b"))
 
 
 def compare_tiles(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,7 +211,7 @@ def compare_tiles(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFr
     ``unsettled`` has ``set_id, root, first``, the last being a set of the same bucket. Sets that hang together in
     this way are dealt to blocks, and every two blocks make a tile.
     """
-    groups = components(unsettled.select(F.col("set_id").alias("a"), F.col("first").alias("b")).distinct())
+    groups = components(unsettled.select(F.col("set_id").alias("a"), F.col("first").alias("b")))
     own = _rooted(unsettled.select("set_id", F.col("root").alias("part")).distinct(), groups).join(sets, "set_id")
     size = own.groupBy("root").agg(F.greatest(F.count(F.lit(1)) / TILE, F.sum(F.length("shingles")) / TILE_BYTES).alias("blocks"))
     own = own.join(size.withColumn("blocks", F.ceil("blocks").cast("int")), "root")
